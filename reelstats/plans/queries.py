@@ -1,0 +1,137 @@
+"""Query functions: each takes (spark, data_dir) and returns a DataFrame.
+
+``data_dir`` is a folder with the project tables (ratings, films,
+rating_lines, film_lines) as parquet. Jobs that the product writes as tables
+(clean log, quarantine, stages) store them under the session's shared
+checkpoint folder and return the stored result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelstats.operators import cleaning, features, profiles
+from reelstats.plans.base import Inputs
+from reelstats.sources.stages import StageStore
+
+
+# --- rating log ------------------------------------------------------------
+
+def clean_rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid distinct records of the rating log; rejects are written to a
+    quarantine table beside it."""
+    inp = Inputs(spark, data_dir)
+    clean, quarantine = cleaning.clean_rating_log(inp.ratings, inp.films)
+    store = StageStore.for_run(spark, "clean_rating_log", data_dir)
+    store.write("quarantine", quarantine)
+    return store.write("clean_log", clean)
+
+
+def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).current
+
+
+def rated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).rated
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.column_profile(Inputs(spark, data_dir).rated)
+
+
+def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.null_profile(Inputs(spark, data_dir).ratings)
+
+
+def interaction_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.interaction_sparsity(Inputs(spark, data_dir).clean_log)
+
+
+def guest_account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.guest_account_profile(Inputs(spark, data_dir).clean_log)
+
+
+def load_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.load_latency_profile(Inputs(spark, data_dir).ratings)
+
+
+# --- film catalog ----------------------------------------------------------
+
+def title_year_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.title_year_parse(Inputs(spark, data_dir).films)
+
+
+def genre_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.genre_columns(Inputs(spark, data_dir).films)
+
+
+def genre_level_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.genre_level_shares(Inputs(spark, data_dir).films)
+
+
+def title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.title_words(Inputs(spark, data_dir).films)
+
+
+def title_words_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.title_words_wide(Inputs(spark, data_dir).films)
+
+
+def word_frequency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.word_frequency_summary(Inputs(spark, data_dir).films)
+
+
+# --- per-rating features ---------------------------------------------------
+
+def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.calendar_parts(Inputs(spark, data_dir).rated)
+
+
+def prior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.prior_counts(Inputs(spark, data_dir).rated)
+
+
+def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned feature rows, written as a stage table."""
+    inp = Inputs(spark, data_dir)
+    store = StageStore.for_run(spark, "clean_rows", data_dir)
+    return store.write("clean_rows", inp.clean_rows)
+
+
+def early_reviewer_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.early_reviewer_flag(Inputs(spark, data_dir).clean_rows)
+
+
+def negative_age_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.negative_age_audit(Inputs(spark, data_dir).clean_rows)
+
+
+def early_reviewer_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.early_reviewer_share_by_year(Inputs(spark, data_dir).clean_rows)
+
+
+def user_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.batch_counts(Inputs(spark, data_dir).rated, "user_id")
+
+
+def film_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.batch_counts(Inputs(spark, data_dir).rated, "movie_id")
+
+
+def user_daily_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.user_daily_running(Inputs(spark, data_dir).rated)
+
+
+def film_monthly_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.film_monthly_running(Inputs(spark, data_dir).rated)
+
+
+def rating_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelstats.operators import stats
+    return stats.rating_value_shares(features.with_user_type(Inputs(spark, data_dir).clean_rows))
+
+
+__all__ = [n for n in dir() if not n.startswith("_") and n not in {
+    "DataFrame", "SparkSession", "F", "cleaning", "features", "profiles", "Inputs",
+    "StageStore", "annotations"}]
