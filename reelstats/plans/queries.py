@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators import cleaning, features, profiles
+from reelstats.operators import cleaning, features, profiles, stats
 from reelstats.plans.base import Inputs
 from reelstats.sources.stages import StageStore
 
@@ -127,11 +127,65 @@ def film_monthly_running(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.film_monthly_running(Inputs(spark, data_dir).rated)
 
 
+# --- statistics --------------------------------------------------------------
+
 def rating_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelstats.operators import stats
     return stats.rating_value_shares(features.with_user_type(Inputs(spark, data_dir).clean_rows))
 
 
+def daily_mean_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.daily_mean_tests(Inputs(spark, data_dir).rated)
+
+
+def numeric_column_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.numeric_column_means(Inputs(spark, data_dir).clean_rows)
+
+
+def mean_of_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.mean_of_means(Inputs(spark, data_dir).rated)
+
+
+def genre_pair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.genre_pair_summary(Inputs(spark, data_dir).clean_rows)
+
+
+def user_type_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = features.with_user_type(Inputs(spark, data_dir).clean_rows)
+    return stats.welch_test(typed, "user_type", "rating", "Critic", "Regular")
+
+
+def chi_square_independence(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = features.with_user_type(Inputs(spark, data_dir).clean_rows)
+    return stats.chi_square_independence(typed, "genre_1", "user_type")
+
+
+def genre_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return stats.genre_rating_quantiles(inp.rated, inp.films)
+
+
+def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.rating_histogram(Inputs(spark, data_dir).rated)
+
+
+def rating_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.rating_density(features.with_user_type(Inputs(spark, data_dir).clean_rows))
+
+
+def rating_qq_table(spark: SparkSession, data_dir: str, n: int = 10000,
+                    seed: int = 1) -> DataFrame:
+    return stats.rating_qq_table(Inputs(spark, data_dir).rated, n, seed)
+
+
+def rating_sample(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 7) -> DataFrame:
+    rated = Inputs(spark, data_dir).rated.select("rating_id", "user_id", "movie_id", "rating")
+    return stats.seeded_sample(rated, n, seed)
+
+
+def monthly_local_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.monthly_local_trend(Inputs(spark, data_dir).rated)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "cleaning", "features", "profiles", "Inputs",
+    "DataFrame", "SparkSession", "F", "cleaning", "features", "profiles", "stats", "Inputs",
     "StageStore", "annotations"}]
