@@ -26,6 +26,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.sources.stages import materialize
+
 MAX_ITERATIONS = 10
 
 
@@ -141,17 +143,17 @@ def fit(objects: DataFrame, attrs: list[str], ks: list[int], weighted: bool = Tr
     Returns (assignment per (k, combination) with weight w, modes per
     (k, cluster), iterations used per k). Each iteration's modes are
     checkpointed to the shared checkpoint folder, cutting the lineage."""
-    combos = collapse(objects, attrs).checkpoint()
+    combos = materialize(collapse(objects, attrs))
     p = len(attrs)
     costs = _value_costs(combos, attrs, weighted)
     k_arr = F.array(*[F.lit(int(k)) for k in ks])
-    objs = (_with_object_costs(combos, attrs, costs, weighted)
-            .withColumn("k", F.explode(k_arr)).checkpoint())
-    modes = initial_modes(combos, attrs, ks, seed).checkpoint()
+    objs = materialize(_with_object_costs(combos, attrs, costs, weighted)
+            .withColumn("k", F.explode(k_arr)))
+    modes = materialize(initial_modes(combos, attrs, ks, seed))
     iterations = {int(k): max_iter for k in ks}
     previous = None
     for it in range(1, max_iter + 1):
-        assigned = assign(objs, _with_mode_costs(modes, p, costs, weighted), attrs).checkpoint()
+        assigned = materialize(assign(objs, _with_mode_costs(modes, p, costs, weighted), attrs))
         if previous is not None:
             moved = (assigned.alias("a").join(previous.alias("b"), ["k", *attrs])
                      .groupBy("k")
@@ -166,7 +168,7 @@ def fit(objects: DataFrame, attrs: list[str], ks: list[int], weighted: bool = Tr
         previous = assigned
         if it == max_iter:
             break
-        modes = update(assigned, modes, attrs).checkpoint()
+        modes = materialize(update(assigned, modes, attrs))
     return previous, modes, iterations
 
 

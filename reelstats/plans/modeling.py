@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelstats.operators import effects, features, kmodes, scaling, split
 from reelstats.operators.common import broadcast_if_small
 from reelstats.plans.base import Inputs
-from reelstats.sources.stages import StageStore
+from reelstats.sources.stages import StageStore, materialize
 
 GENRE_ATTRS = ["genre_1", "genre_2"]
 DEFAULT_K = 36
@@ -63,9 +63,9 @@ def genre_kmodes_fit(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
                      seed: int = 1) -> DataFrame:
     """Film clusters; the film-to-cluster and modes tables are written."""
     inp = Inputs(spark, data_dir)
-    fitted = fit_genre_clusters(genre_objects(inp.films, inp.rated, inp.genre_width), k, seed)
     store = StageStore.for_run(spark, "genre_kmodes_fit", data_dir, k, seed)
-    out = store.write("film_clusters", fitted)
+    out = store.write("film_clusters", lambda: fit_genre_clusters(
+        genre_objects(inp.films, inp.rated, inp.genre_width), k, seed))
     store.write("modes", out.select("cluster", "mode_1", "mode_2").distinct())
     return out
 
@@ -85,7 +85,7 @@ def kmodes_cost_sweep(spark: SparkSession, data_dir: str, seed: int = 1) -> Data
 
 
 def kmodes_cost_trend(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
-    return kmodes.linear_trend(kmodes_cost_sweep(spark, data_dir, seed).checkpoint())
+    return kmodes.linear_trend(materialize(kmodes_cost_sweep(spark, data_dir, seed)))
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
@@ -157,8 +157,8 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     clusters = genre_kmodes_fit(spark, data_dir)
     store = StageStore.for_run(spark, "feature_table", data_dir)
-    stored = store.write("feature_table", build_feature_table(inp.clean_rows, inp.rated,
-                                                              clusters))
+    stored = store.write("feature_table", lambda: build_feature_table(
+        inp.clean_rows, inp.rated, clusters))
     return stored.select(*FEATURE_COLUMNS)
 
 
@@ -166,7 +166,8 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 class ModelData:
     """Train / test / holdout feature rows, the train scaler and the train
-    film clusters for one data folder and seed, as stage tables."""
+    film clusters for one data folder and seed, as stage tables. Each stage
+    is built only when it is missing and read from storage afterwards."""
 
     def __init__(self, spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                  k: int = DEFAULT_K):
@@ -174,25 +175,33 @@ class ModelData:
         self.inp = Inputs(spark, data_dir)
         self.store = StageStore.for_run(spark, "model_data", data_dir, seed, k)
         self.seed, self.k = seed, k
+        self._memo: dict[str, DataFrame] = {}
+
+    def _stage(self, name: str, build) -> DataFrame:
+        if name not in self._memo:
+            self._memo[name] = self.store.write(name, build)
+        return self._memo[name]
 
     def parts(self) -> DataFrame:
-        return self.store.write("split", split.three_way_split(self.inp.rated, self.seed))
+        return self._stage("split", lambda: split.three_way_split(self.inp.rated, self.seed))
 
     def clusters(self) -> DataFrame:
-        train_films = self.parts().where(F.col("part") == "train").join(
-            self.inp.rated.select("rating_id", "movie_id"), "rating_id").select("movie_id")
-        objects = genre_objects(self.inp.films, train_films, self.inp.genre_width)
-        return self.store.write("film_clusters", fit_genre_clusters(objects, self.k))
+        def build():
+            train_films = self.parts().where(F.col("part") == "train").join(
+                self.inp.rated.select("rating_id", "movie_id"), "rating_id").select("movie_id")
+            objects = genre_objects(self.inp.films, train_films, self.inp.genre_width)
+            return fit_genre_clusters(objects, self.k)
+        return self._stage("film_clusters", build)
 
     def features(self) -> DataFrame:
-        table = build_feature_table(self.inp.clean_rows, self.inp.rated, self.clusters())
-        return self.store.write("features", table.join(self.parts(), "rating_id"))
+        return self._stage("features", lambda: build_feature_table(
+            self.inp.clean_rows, self.inp.rated, self.clusters()).join(self.parts(), "rating_id"))
 
     def part(self, name: str) -> DataFrame:
         return self.features().where(F.col("part") == name)
 
     def scaler(self) -> DataFrame:
-        return self.store.write("scaler", scaling.scale_fit(self.part("train")))
+        return self._stage("scaler", lambda: scaling.scale_fit(self.part("train")))
 
     def scaled(self, name: str) -> DataFrame:
         values = scaling.scaler_values(self.scaler())

@@ -68,16 +68,19 @@ class StageStore:
         if not self._fs.rename(self._Path(tmp), self._Path(final)):
             raise RuntimeError(f"could not move stage into place: {final}")
 
-    def write(self, name: str, df: DataFrame, reuse: bool = True) -> DataFrame:
-        """Write ``df`` as stage ``name`` and return the stored table. A
-        finished stage is reused (or refused when ``reuse`` is false); nothing
-        is ever deleted."""
+    def write(self, name: str, df, reuse: bool = True) -> DataFrame:
+        """Write ``df`` (a DataFrame, or a function that builds one – called
+        only when the stage is missing) as stage ``name`` and return the
+        stored table. A finished stage is reused (or refused when ``reuse``
+        is false); nothing is ever deleted."""
         if self.done(name):
             if reuse:
                 return self.read(name)
             raise RuntimeError(f"stage already written: {self.path(name)}")
         if self._exists(self.path(name)):
             raise RuntimeError(f"unfinished folder in the way of a stage: {self.path(name)}")
+        if callable(df):
+            df = df()
         self._write_folder(df, self.path(name))
         return self.read(name)
 
@@ -143,3 +146,22 @@ class StageStore:
             out.write(bytearray(f"{version}\n", "utf-8"))
         finally:
             out.close()
+
+
+_SCRATCH: dict[int, StageStore] = {}
+
+
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder
+    and return the table read back: the plan is computed one time and later
+    steps start from the files, so lineage stays short and survives lost
+    executors. (A DataFrame checkpoint would compute the plan twice.)"""
+    spark = df.sparkSession
+    key = id(spark)
+    if key not in _SCRATCH:
+        base = ensure_checkpoint_dir(spark).rstrip("/")
+        _SCRATCH[key] = StageStore(spark, f"{base}/reelstats-steps/{uuid.uuid4().hex}")
+    store = _SCRATCH[key]
+    name = f"{label}-{uuid.uuid4().hex[:12]}"
+    store._write_folder(df, store.path(name))
+    return store.read(name)
