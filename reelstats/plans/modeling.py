@@ -166,14 +166,22 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 class ModelData:
     """Train / test / holdout feature rows, the train scaler and the train
-    film clusters for one data folder and seed, as stage tables. Each stage
-    is built only when it is missing and read from storage afterwards."""
+    film clusters for one input and seed, as stage tables. Each stage is
+    built only when it is missing and read from storage afterwards.
 
-    def __init__(self, spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                 k: int = DEFAULT_K):
+    ``rated`` holds id_col, user_id, movie_id, rating, ts; ``films`` the
+    catalog the rows are described by."""
+
+    def __init__(self, spark: SparkSession, data_dir: str | None = None,
+                 seed: int = DEFAULT_SEED, k: int = DEFAULT_K, *, rated: DataFrame | None = None,
+                 films: DataFrame | None = None, id_col: str = "rating_id",
+                 store: StageStore | None = None):
         self.spark = spark
-        self.inp = Inputs(spark, data_dir)
-        self.store = StageStore.for_run(spark, "model_data", data_dir, seed, k)
+        if rated is None:
+            inp = Inputs(spark, data_dir)
+            rated, films = inp.rated, inp.films
+        self.rated, self.films, self.id_col = rated, films, id_col
+        self.store = store or StageStore.for_run(spark, "model_data", data_dir, seed, k)
         self.seed, self.k = seed, k
         self._memo: dict[str, DataFrame] = {}
 
@@ -183,19 +191,25 @@ class ModelData:
         return self._memo[name]
 
     def parts(self) -> DataFrame:
-        return self._stage("split", lambda: split.three_way_split(self.inp.rated, self.seed))
+        return self._stage("split", lambda: split.three_way_split(self.rated, self.seed,
+                                                                   self.id_col))
+
+    def clean_rows(self) -> DataFrame:
+        return self._stage("clean_rows", lambda: features.clean_rows(self.rated, self.films,
+                                                                     self.id_col))
 
     def clusters(self) -> DataFrame:
         def build():
             train_films = self.parts().where(F.col("part") == "train").join(
-                self.inp.rated.select("rating_id", "movie_id"), "rating_id").select("movie_id")
-            objects = genre_objects(self.inp.films, train_films, self.inp.genre_width)
+                self.rated.select(self.id_col, "movie_id"), self.id_col).select("movie_id")
+            objects = genre_objects(self.films, train_films)
             return fit_genre_clusters(objects, self.k)
         return self._stage("film_clusters", build)
 
     def features(self) -> DataFrame:
         return self._stage("features", lambda: build_feature_table(
-            self.inp.clean_rows, self.inp.rated, self.clusters()).join(self.parts(), "rating_id"))
+            self.clean_rows(), self.rated, self.clusters(), self.id_col)
+            .join(self.parts(), self.id_col))
 
     def part(self, name: str) -> DataFrame:
         return self.features().where(F.col("part") == name)
@@ -206,8 +220,8 @@ class ModelData:
     def scaled(self, name: str) -> DataFrame:
         values = scaling.scaler_values(self.scaler())
         return self.part(name).select(
-            "rating_id", "user_id", "movie_id", "genre_cluster", "rating",
-            scaling.scaled("rating", values).alias("rating_scaled"),
+            F.col(self.id_col).alias("rating_id"), "user_id", "movie_id", "genre_cluster",
+            "rating", scaling.scaled("rating", values).alias("rating_scaled"),
             scaling.scaled("year", values).alias("year_scaled"))
 
 

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from reelstats.plans import queries
 from reelstats.plans.reference_sql import BY_QUERY
 from tests.compare import assert_same_rows, run_reference
+from tests.lookup import find
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
 def test_query_matches_reference(spark, medium_dir, name):
-    if not hasattr(queries, name):
-        pytest.skip(f"{name} has no query function yet")
-    got = getattr(queries, name)(spark, medium_dir)
+    fn = find(name)
+    assert fn is not None, name
+    got = fn(spark, medium_dir)
     ref = run_reference(BY_QUERY[name], medium_dir)
     assert_same_rows(got, ref)
 
@@ -22,7 +22,5 @@ def test_query_matches_reference(spark, medium_dir, name):
                                   "genre_columns", "title_year_parse", "user_daily_running",
                                   "ingest_rating_lines", "ingest_film_lines"])
 def test_odd_rows_match_reference(spark, data_root, name):
-    if not hasattr(queries, name):
-        pytest.skip(f"{name} has no query function yet")
     odd = f"{data_root}/odd"
-    assert_same_rows(getattr(queries, name)(spark, odd), run_reference(BY_QUERY[name], odd))
+    assert_same_rows(find(name)(spark, odd), run_reference(BY_QUERY[name], odd))
