@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from reelstats.functions.calendar import utc_date
 from reelstats.functions.feeds import parse_rating_line, valid_epoch, valid_rating
 from reelstats.operators.common import broadcast_if_small
-from reelstats.sources.stages import StageStore
+from reelstats.sources.stages import StageStore, fingerprint
 from reelstats.sources.tables import LINES_SCHEMA, RATINGS_SCHEMA
 
 # State of the stateful operators (seen rating ids, per-key totals) grows with
@@ -150,7 +150,7 @@ def ingest_rating_feed(spark: SparkSession, source_dir: str, out_dir: str,
         parsed.unpersist()
 
     lines = read_stream(spark, source_dir, LINES_SCHEMA, files_per_batch)
-    _run(lines, f"{out}/_checkpoint", handle, "rating-feed")
+    _run(lines, f"{out}/_checkpoint", handle, f"rating-feed-{fingerprint(out)}")
     ok = typed.read().select("line_no", F.lit("ok").alias("status"), "user_id", "movie_id",
                              "rating", "epoch_s")
     rejected = bad.read().select("line_no", "status", F.lit(None).cast("bigint").alias("user_id"),
@@ -177,7 +177,8 @@ def _keyed_stream(spark: SparkSession, source_dir: str, films: DataFrame, out_di
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.append(batch, batch_id)
 
-    _run(totals, f"{out}/_checkpoint", handle, f"keyed-{len(keys)}", output_mode="update")
+    _run(totals, f"{out}/_checkpoint", handle, f"keyed-{fingerprint(out)}",
+         output_mode="update")
     return latest_per_key(table.read(), schema.fieldNames()[:len(keys)])
 
 
