@@ -80,10 +80,10 @@ def running_position(df: DataFrame, key: str | Sequence[str], order: Sequence[st
     offsets = sizes.select(*keys, "_bucket",
                            F.coalesce(F.sum("_size").over(w_off), F.lit(0)).alias("_offset"))
     w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    within = b.withColumn("_pos", F.row_number().over(w_in) - 1)
+    within = b.withColumn("_in_bucket", F.row_number().over(w_in) - 1)
     return (within.join(offsets, [*keys, "_bucket"], "inner")
-            .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("bigint"))
-            .drop("_bucket", "_pos", "_offset"))
+            .withColumn(name, (F.col("_offset") + F.col("_in_bucket")).cast("bigint"))
+            .drop("_bucket", "_in_bucket", "_offset"))
 
 
 def period_counts(df: DataFrame, key: str | Sequence[str], period_cols: Sequence[str],
