@@ -25,12 +25,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language; fill in ``lang`` where it is missing."""
+    """Drop documents in no language; fill in ``lang`` where it is missing. All stay
+    if no document has both a text and a language to learn from."""
+    model = language.train(language.training_lines(docs))
+    if model is None:
+        return docs
     name = free_name(docs, "language")
-    found = language.with_language(docs, language.train(language.training_lines(docs)), name)
-    if not docs.where("lang IS NOT NULL").head(1):
-        return docs  # nothing to learn languages from, so nothing to judge by
-    return (found.where(F.col(f"{name}.lang") != language.UNKNOWN)
+    return (language.with_language(docs, model, name).where(F.col(f"{name}.lang") != language.UNKNOWN)
             .withColumn("lang", F.coalesce("lang", F.col(f"{name}.lang"))).select(*docs.columns))
 
 

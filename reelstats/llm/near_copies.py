@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.components import connected_components
+from reelstats.llm.rows import attach, free_name, id_key
 from reelstats.llm.shingles import shingle_set
 from reelstats.sources.stages import materialize
 
@@ -57,8 +58,8 @@ def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> DataFrame:
-    """(doc_id, n_shingles, digest, bands): digest names the whole set and is
-    null, like bands, where the text has no word."""
+    """(doc_id, text_key, n_shingles, digest, bands): digest names the whole set
+    and is null, like bands, where the text has no word."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -66,11 +67,11 @@ def signatures(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> Da
                 names = shingle_set(text, shingle_words)
                 keys = band_keys(circulant_signature(names, bands * rows), bands, rows) if len(names) else None
                 out.append((len(names), xxhash.xxh3_128_digest(names.tobytes()) if len(names) else None, keys))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [x[0] for x in out],
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_shingles": [x[0] for x in out],
                                 "digest": [x[1] for x in out], "bands": [x[2] for x in out]})
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInPandas(
+        run, "doc_id long, text_key long, n_shingles long, digest binary, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -104,6 +105,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     repeat an id share its component when their texts link; a row without id
     never lends its id, and is its own component (null) and kept if alone.
     """
+    return _grouped(docs, shingle_words, min_percent).drop("text_key")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """``near_duplicates`` with text_key, which tells apart rows that share an id."""
     bands = math.ceil(math.log(MISSED) / math.log(1 - (min_percent / 100) ** BAND_ROWS))
     signed = materialize(signatures(docs, shingle_words, bands, BAND_ROWS), "signatures")
     texts = materialize(signed.where("digest IS NOT NULL AND doc_id IS NOT NULL")
@@ -116,8 +122,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     classes = materialize(texts.select("digest", "node").join(found, "node", "left")
                           .select("digest", F.coalesce("component_id", "node").alias("component_id")), "classes")
     component = F.coalesce("component_id", "doc_id")
-    return (signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"),
+    return (signed.select("doc_id", "text_key", "n_shingles", "digest").join(classes, "digest", "left")
+            .select("doc_id", "text_key", "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept")))
 
 
@@ -151,6 +157,18 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, shingle_word
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, all columns kept."""
-    dropped = near_duplicates(docs, shingle_words, min_percent).where("NOT kept").select("doc_id")
-    return docs.join(materialize(dropped, "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each near-duplicate group, all columns kept.
+
+    Rows that are equal in id and text are one document. Texts without words all
+    stay, and so do different texts that share the smallest id of a group."""
+    found = (_grouped(docs, shingle_words, min_percent).groupBy(id_key().alias("doc_id"), "text_key")
+             .agg(F.struct(F.bool_and("kept").alias("kept"),
+                           ((F.count(F.lit(1)) > 1) & (F.max("n_shingles") > 0)).alias("repeated")).alias("verdict"))
+             .where("NOT verdict.kept OR verdict.repeated"))
+    found = materialize(found, "verdicts")
+    name = free_name(docs, "verdict")
+    rows = attach(docs, found, "verdict", name)
+    once = rows.where(F.col(name).isNull())
+    if found.where("verdict.kept").head(1):
+        once = once.unionByName(rows.where(F.col(f"{name}.kept")).dropDuplicates(["doc_id", "text"]))
+    return once.select(*docs.columns)
