@@ -202,4 +202,5 @@ def with_language(docs: DataFrame, model: LanguageModel | None, name: str = "lan
                 texts = texts[count:]
             yield pd.DataFrame({"lang": lang, "score": score})
 
-    return docs.withColumn(name, label("text"))
+    # A filter on the result would else label every text a second time.
+    return docs.withColumn(name, label.asNondeterministic()("text"))

@@ -205,7 +205,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     spans = free_name(docs, "spans")
     out = attach(docs, materialize(repeated_spans(docs, length), "spans"), "spans", spans)
-    out = out.withColumn("text", kept("text", spans))
+    out = out.withColumn("text", kept.asNondeterministic()("text", spans))  # once, though n_chars uses it too
     if "n_chars" in docs.columns:
         size = F.length("text").cast(docs.schema["n_chars"].dataType)
         out = out.withColumn("n_chars", F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(size))
