@@ -19,6 +19,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.session import ensure_checkpoint_dir
 
@@ -29,6 +30,15 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
+def source_state(spark: SparkSession, *paths: str) -> str:
+    """A short id for the files under some paths; it changes when a file is
+    added, removed or written again. Only names, sizes and times are read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(list(paths)).select("path", "length", "modificationTime"))
+    total = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return fingerprint(*paths, *files.agg(F.count(F.lit(1)), total).first())
+
+
 class StageStore:
     """Parquet stage tables under one root folder."""
 
@@ -41,12 +51,14 @@ class StageStore:
         self._fs = self._Path(self.root).getFileSystem(conf)
 
     @classmethod
-    def for_run(cls, spark: SparkSession, job: str, *inputs: object) -> "StageStore":
-        """The store for one job over given inputs, under the shared
-        checkpoint folder; the same inputs give the same folder, so a
-        restarted job finds its finished stages."""
+    def for_run(cls, spark: SparkSession, job: str, source: str | list[str],
+                *parameters: object) -> "StageStore":
+        """The store for one job over the files under ``source`` as they are
+        now, below the shared checkpoint folder. A restarted job finds its
+        finished stages; new or changed files start afresh."""
         base = ensure_checkpoint_dir(spark).rstrip("/")
-        return cls(spark, f"{base}/reelstats-stages/{job}-{fingerprint(job, *inputs)}")
+        state = source_state(spark, *([source] if isinstance(source, str) else source))
+        return cls(spark, f"{base}/reelstats-stages/{job}-{fingerprint(job, state, *parameters)}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
