@@ -19,8 +19,10 @@ from reelstats.sources.stages import materialize
 # Coordinates a band, and the chance that a pair at the threshold shares no band.
 BAND_ROWS = 5
 MISSED = 1e-7
-# Texts of a bucket that all its other texts are compared with.
+# Texts of a bucket that all its other texts are compared with in the first
+# round, and how many times as many it is in each round after it.
 HUBS = 4
+GROWTH = 4
 _BLOCK = 1 << 15
 
 
@@ -96,10 +98,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     Texts are linked when 100 * intersection >= min_percent * union of their
     shingle sets; component_id is the smallest doc_id that links lead to, and
     kept marks the row that has it. Equal sets count as one text from the start.
-    In each bucket of a band all texts are compared with its most central ones
-    (those with the most bucket neighbours), so work stays linear in the size of
-    a group of copies; buckets of up to ``HUBS`` + 1 texts have every pair
-    compared. Every link is confirmed on the full sets.
+    Every two texts that share a bucket of a band are compared on their full
+    sets, unless other links have joined them already. So work stays linear in the
+    size of a group of copies, while texts that are alike but not linked are
+    compared pair by pair.
 
     Texts without words (null, empty, white space) link with nothing. Rows that
     repeat an id share its component when their texts link; a row without id
@@ -116,9 +118,7 @@ def _grouped(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame
                         .groupBy("digest").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
                         .select("digest", F.col("first.doc_id").alias("node"), "first.bands"), "texts")
 
-    links = _confirmed(_candidates(texts.select("node", F.explode("bands").alias("bucket"))),
-                       texts, docs, shingle_words, min_percent)
-    found = connected_components(links).withColumnRenamed("component", "component_id")
+    found = _linked(texts, docs, shingle_words, min_percent).withColumnRenamed("component", "component_id")
     classes = materialize(texts.select("digest", "node").join(found, "node", "left")
                           .select("digest", F.coalesce("component_id", "node").alias("component_id")), "classes")
     component = F.coalesce("component_id", "doc_id")
@@ -127,27 +127,79 @@ def _grouped(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame
                     F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept")))
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of a bucket's texts and its hubs."""
-    members = materialize(members, "members")
+def _linked(texts: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """(node, component) of the texts that have a link.
+
+    Each round compares the most central texts of a bucket, its hubs, with all
+    others that are not in their component, and takes the hubs out. A bucket is
+    done when the texts left in it are in one component."""
+    members, hubs = _members(texts), HUBS
+    pairs = _candidates(members, hubs)
+    sets = _sets(pairs, texts, docs, shingle_words)
+    compared = pairs
+    found = materialize(connected_components(_confirmed(pairs, sets, min_percent)), "components")
+    while True:
+        members = _unsettled(members, hubs, found)
+        if members.isEmpty():
+            return found
+        hubs *= GROWTH
+        pairs = materialize(_candidates(members, hubs).join(compared, ["a", "b"], "left_anti"), "pairs")
+        compared = compared.unionByName(pairs)
+        links = materialize(_confirmed(pairs, sets, min_percent), "confirmed")
+        if not links.isEmpty():
+            known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            found = materialize(connected_components(links.unionByName(known)), "components")
+
+
+def _members(texts: DataFrame) -> DataFrame:
+    """(bucket, node, size, weight, component) of the texts in buckets of several;
+    weight is the number of bucket neighbours, and each text is a component."""
+    members = materialize(texts.select("node", F.explode("bands").alias("bucket")), "members")
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = materialize(members.join(shared, "bucket"), "shared")
     central = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    return materialize(members.join(central, "node").withColumn("component", F.col("node")), "weighted")
+
+
+def _hubs(members: DataFrame, count: int) -> DataFrame:
+    """(bucket, hub, home) of the ``count`` most central texts of each bucket."""
     order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
-    hubs = materialize(members.join(central, "node").withColumn("place", F.row_number().over(order))
-                       .where(F.col("place") <= HUBS).select("bucket", F.col("node").alias("hub")), "hubs")
-    return materialize(members.join(hubs, "bucket").where("node != hub")
+    return (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
+            .select("bucket", F.col("node").alias("hub"), F.col("component").alias("home")))
+
+
+def _candidates(members: DataFrame, count: int) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of a bucket's texts and its hubs in other
+    components."""
+    hubs = materialize(_hubs(members, count), "hubs")
+    return materialize(members.join(hubs, "bucket").where("component != home")
                        .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
                        .distinct(), "pairs")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, shingle_words: int,
-               min_percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are alike enough."""
+def _unsettled(members: DataFrame, count: int, found: DataFrame) -> DataFrame:
+    """``members`` without the hubs that have been compared, with the components
+    found since, in buckets that still hold texts of several components."""
+    left = members.where(F.col("size") > count + 1)
+    hubs = _hubs(left, count).select("bucket", F.col("hub").alias("node"))
+    left = materialize(left.drop("component").join(hubs, ["bucket", "node"], "left_anti").join(found, "node", "left")
+                       .select("bucket", "node", (F.col("size") - count).alias("size"), "weight",
+                               F.coalesce("component", "node").alias("component")), "left")
+    mixed = (left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("bucket"))
+    return materialize(left.join(mixed, "bucket"), "unsettled")
+
+
+def _sets(pairs: DataFrame, texts: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(node, names): the full shingle sets of all texts in pairs."""
     nodes = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
              .join(texts.select("node", "digest"), "node").withColumnRenamed("node", "doc_id"))
-    sets = materialize(shingle_sets(docs.select("doc_id", "text").join(nodes, "doc_id"), shingle_words)
+    return materialize(shingle_sets(docs.select("doc_id", "text").join(nodes, "doc_id"), shingle_words)
                        .select(F.col("doc_id").alias("node"), "names"), "sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are alike enough."""
     common = F.size(F.array_intersect("left", "right"))
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("names").alias("left")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("names").alias("right")), "b")

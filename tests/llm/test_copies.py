@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from reelstats.llm.components import connected_components
 from reelstats.llm.near_copies import drop_near_duplicates, near_duplicates
 from reelstats.llm.repeats import removal_report, remove_repeats
+from tests.llm.conftest import sentence
 
 
 def shingles(text, size):
@@ -17,19 +19,41 @@ def shingles(text, size):
     return {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def test_groups_match_all_pairs(documents):
-    sets = {x["doc_id"]: shingles(x["text"], 3) for x in documents.collect()}
+def groups(sets, percent):
+    """The smallest key that links lead to, for each key of ``sets``."""
     group = {k: k for k in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if v == high else v for k, v in group.items()}
+    return group
+
+
+def test_groups_match_all_pairs(documents):
+    sets = {x["doc_id"]: shingles(x["text"], 3) for x in documents.collect()}
+    group = groups(sets, 85)
     found = {x["doc_id"]: tuple(x)[1:] for x in near_duplicates(documents, 3, 85).collect()}
     assert found == {k: (len(sets[k]), group[k], group[k] == k) for k in sets}
     assert group[2] == group[3] == 1 and group[8] == 7
 
 
+def test_pairs_in_a_family_of_texts_just_below_the_threshold(spark):
+    """Each text has ten words of a template changed, two of them like its partner."""
+    texts = {}
+    for k in range(200):
+        words = sentence(1, 600).split()
+        for place in random.Random(k).sample(range(100), 8):
+            words[3 * place] = f"text{k}"
+        for place in random.Random(k // 2).sample(range(100, 200), 2):
+            words[3 * place] = f"pair{k // 2}"
+        texts[k] = " ".join(words)
+    group = groups({k: shingles(x, 3) for k, x in texts.items()}, 85)
+    assert all(group[k] == group[k + 1] for k in range(0, 200, 2)) and len(set(group.values())) > 50
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 3, 85)
+    assert {x["doc_id"]: x["component_id"] for x in found.collect()} == group
+
+
 def test_one_document_of_each_group_stays(odd_documents):
     left = drop_near_duplicates(odd_documents)
     assert left.columns == odd_documents.columns
