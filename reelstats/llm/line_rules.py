@@ -15,10 +15,8 @@ _RUN = 8
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-# A line is boilerplate in more different texts of one host than this. Longer
-# lines are prose; copies of those are for near-duplicate removal.
+# A line is boilerplate in more different texts of one host than this.
 MAX_DOCUMENTS = 20
-MAX_LINE_CHARS = 160
 # A document is depleted when boilerplate lines hold more of its words than this.
 MAX_REMOVED_PERCENT = 70
 
@@ -54,21 +52,20 @@ def _words(text: Column) -> Column:
 
 def text_metrics(docs: DataFrame) -> DataFrame:
     """(doc_id, host, text_key, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, short_lines) for each row; short_lines holds
-    (line, words) of each line that can be boilerplate. A null text counts as
-    empty, a null source as a host of its own."""
+    n_repeat_words, base_failed, keyed_lines) for each row; keyed_lines holds
+    (line, words) of each line with a word. A null text counts as empty, a null
+    source as a host of its own."""
     text = F.coalesce("text", F.lit(""))
     step = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("text_key"),
                        text.alias("text"))
     step = step.select("*", _words(F.col("text")).alias("words"),
                        F.filter(F.split("text", "\n", -1), lambda x: x.rlike(_WORD)).alias("lines"))
-    short = F.transform(F.filter("lines", lambda x: F.length(x) <= MAX_LINE_CHARS),
-                        lambda x: F.struct(line_key(x).alias("line"), F.size(_words(x)).alias("words")))
+    keyed_lines = F.transform("lines", lambda x: F.struct(line_key(x).alias("line"), F.size(_words(x)).alias("words")))
     step = step.select("doc_id", "host", "text_key", F.size("words").cast("long").alias("n_words"),
                        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
                        F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
                        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-                       short.alias("short_lines"), F.transform("words", lambda x: F.xxhash64(x)).alias("runs"))
+                       keyed_lines.alias("keyed_lines"), F.transform("words", lambda x: F.xxhash64(x)).alias("runs"))
     span = 1
     while span < _RUN:
         step = step.withColumn("runs", _pairs("runs", span))
@@ -89,13 +86,13 @@ def _judged(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Metrics of each row, and (doc_id, text_key, host, n_common_words, common)
     of each text with boilerplate lines."""
     metrics = materialize(text_metrics(docs), "metrics")
-    lines = (metrics.select(id_key().alias("doc_id"), "text_key", "host", "short_lines")
+    lines = (metrics.select(id_key().alias("doc_id"), "text_key", "host", "keyed_lines")
              .dropDuplicates(["doc_id", "text_key", "host"])
-             .select("doc_id", "text_key", "host", F.inline("short_lines")))
+             .select("doc_id", "text_key", "host", F.inline("keyed_lines")))
     common = materialize(common_lines(lines), "common")
     found = materialize(lines.join(common, ["host", "line"]).groupBy("doc_id", "text_key", "host")
                         .agg(F.sum("words").alias("n_common_words"), F.collect_set("line").alias("common")), "found")
-    return metrics.drop("short_lines"), found
+    return metrics.drop("keyed_lines"), found
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
@@ -130,8 +127,7 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     rows = attach(docs, found, "verdict", name).where(F.coalesce(F.col(f"{name}.kept"), F.lit(True)))
     changed = F.size(f"{name}.common") > 0
     lines = F.filter(F.split("text", "\n", -1),
-                     lambda x: (F.length(x) > MAX_LINE_CHARS) | ~x.rlike(_WORD)
-                     | ~F.array_contains(F.col(f"{name}.common"), line_key(x)))
+                     lambda x: ~x.rlike(_WORD) | ~F.array_contains(F.col(f"{name}.common"), line_key(x)))
     rows = rows.withColumn("text", F.when(changed, F.array_join(lines, "\n")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         size = F.length("text").cast(docs.schema["n_chars"].dataType)

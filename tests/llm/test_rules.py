@@ -46,6 +46,14 @@ def test_common_lines_go_and_depleted_documents_with_them(spark):
     assert left[101]["text"].startswith(notice)  # common on another host only
 
 
+def test_a_long_notice_goes_like_a_short_one(spark):
+    notice = sentence(7, 90)
+    rows = [(k, f"{notice}\n{sentence(k, 60)}", "en", "a", 0, "", "", "") for k in range(100, 125)]
+    rows.append((200, f"{notice}\nfew words", "en", "a", 0, "", "", ""))
+    left = {x["doc_id"]: x["text"] for x in line_rules.clean_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(notice) > 400 and left == {k: sentence(k, 60) for k in range(100, 125)}
+
+
 def test_clean_documents_of_no_documents(no_documents):
     assert line_rules.clean_documents(no_documents).columns == no_documents.columns
     assert line_rules.clean_documents(no_documents).count() == 0
