@@ -14,11 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.sources.stages import materialize
+
 UNKNOWN = "und"
-# Training: documents and lines of each language, longest line, passes.
+# Training: documents and lines of each language, length at which lines are split, passes.
 DOCUMENTS = 400
 LINES = 1500
 MAX_LINE_CHARS = 2000
@@ -127,20 +129,27 @@ def train(lines: list[tuple[str, str]], passes: int = PASSES) -> LanguageModel |
     return LanguageModel(languages, weights.astype(np.float32), moves)
 
 
+def _sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
+    """About ``size`` rows of each language by a hash ``key``, or all if it has fewer."""
+    counts = {x["lang"]: x["count"] for x in rows.groupBy("lang").count().collect()}
+    if not counts:
+        return rows
+    place = F.pmod(key, F.lit(1 << 30)) / float(1 << 30)
+    shares = F.create_map(*[F.lit(y) for k, n in counts.items() for y in (k, size / n)])
+    return rows.where(place < shares[F.col("lang")])
+
+
 def training_lines(labelled: DataFrame) -> list[tuple[str, str]]:
-    """A repeatable sample of (lang, line), at most about ``LINES`` a language from
-    about ``DOCUMENTS`` documents of it, in an order that mixes languages."""
+    """A repeatable sample of (lang, line), about ``LINES`` of each language from
+    about ``DOCUMENTS`` documents of it, in an order that mixes languages. Lines of
+    over ``MAX_LINE_CHARS`` characters are split, between words where they can be."""
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    counts = {x["lang"]: x["count"] for x in labelled.groupBy("lang").count().collect()}
-    if not counts:
-        return []
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    shares = F.create_map(*[F.lit(y) for k, n in counts.items() for y in (k, DOCUMENTS / n)])
-    lines = (labelled.where(place < shares[F.col("lang")])
-             .select("lang", F.explode(F.split("text", "\n")).alias("line"))
-             .where(F.length("line").between(1, MAX_LINE_CHARS)).dropDuplicates(["lang", "line"]))
-    rows = lines.orderBy(F.xxhash64("line", F.lit(7)), "lang").limit(LINES * len(counts)).collect()
-    return [(x["lang"], x["line"]) for x in rows]
+    part = f"(?s).{{1,{MAX_LINE_CHARS}}}(?=\\s|\\z)|.{{1,{MAX_LINE_CHARS}}}"
+    parts = F.flatten(F.transform(F.split("text", "\n"), lambda x: F.regexp_extract_all(x, F.lit(part), F.lit(0))))
+    lines = materialize(_sample(labelled, F.xxhash64("text"), DOCUMENTS).select("lang", F.explode(parts).alias("line"))
+                        .dropDuplicates(["lang", "line"]), "lines")
+    order = F.xxhash64("line", F.lit(7))
+    return [(x["lang"], x["line"]) for x in _sample(lines, order, LINES).orderBy(order, "lang").collect()]
 
 
 class Labeller:

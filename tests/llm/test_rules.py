@@ -71,6 +71,18 @@ def test_languages_of_held_out_lines_and_words(spark):
     assert all(0 <= x["score"] <= 1 for x in found.values()) and found[6]["score"] < found[2]["score"]
 
 
+def test_training_lines_of_long_texts_and_of_each_language(spark, monkeypatch):
+    monkeypatch.setattr(language, "LINES", 50)
+    rows = [("en", sentence(k, 1000)) for k in range(5)] + [("zh", "".join(sentence(9, 900).split()))]
+    rows += [("de", "\n".join(sentence(100 * k + n, 5) for n in range(100))) for k in range(1, 31)]
+    found = defaultdict(list)
+    for lang, line in language.training_lines(spark.createDataFrame(rows, "lang string, text string")):
+        found[lang].append(line)
+    assert Counter(w for x in found["en"] for w in x.split()) == Counter(w for lang, x in rows if lang == "en" for w in x.split())
+    assert sum(map(len, found["zh"])) == len(rows[5][1]) and max(len(x) for y in found.values() for x in y) <= 2000
+    assert 20 < len(found["de"]) < 90
+
+
 def test_forward_backward_matches_all_paths():
     draw = np.random.default_rng(5)
     scores, moves = draw.normal(size=(4, 2)), draw.normal(size=(2, 2))
