@@ -35,24 +35,32 @@ _SLICE = 1 << 20
 _ANCHOR_COLUMNS = "doc_id long, text_key long, start int, starts int, lead int, prefix long, whole long"
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``_GRAM`` bytes from each position on."""
+def _window(length: int) -> tuple[int, int]:
+    """(reach, gram): start positions of a window, and bytes that are hashed from
+    each on. All of them lie within ``length`` bytes, so equal strings have equal
+    anchors whatever follows them."""
+    gram = min(_GRAM, 1 << (((length + 1) // 2).bit_length() - 1))
+    return 1 << (max(1, min(2 * length // 3, length - gram + 1)).bit_length() - 1), gram
+
+
+def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
+    """A hash of the ``gram`` bytes from each position on."""
     out = data.astype(np.uint32) + np.uint32(1)
     span = 1
-    while span < _GRAM:
+    while span < gram:
         out = out[:-span] * np.uint32(0x9E3779B1) + out[span:]
         out ^= out >> np.uint32(15)
         span *= 2
     return out * np.uint32(0x85EBCA6B)
 
 
-def anchors(data: bytes, length: int, reach: int) -> Iterator[tuple[int, int, int]]:
+def anchors(data: bytes, length: int, reach: int, gram: int) -> Iterator[tuple[int, int, int]]:
     """(anchor, first start, last start) for all strings of ``length`` bytes."""
     count = len(data) - length + 1
     raw = np.frombuffer(data, np.uint8)
     for begin in range(0, count, _SLICE):
         size = min(_SLICE, count - begin)
-        low = _gram_hashes(raw[begin:begin + size + reach + _GRAM - 2]).astype(np.uint64) << np.uint64(32)
+        low = _gram_hashes(raw[begin:begin + size + reach + gram - 2], gram).astype(np.uint64) << np.uint64(32)
         low |= np.arange(len(low), dtype=np.uint64)
         span = 1
         while span < reach:
@@ -64,9 +72,11 @@ def anchors(data: bytes, length: int, reach: int) -> Iterator[tuple[int, int, in
         yield from zip((places[first] + begin).tolist(), (first + begin).tolist(), (last + begin).tolist(), strict=True)
 
 
-def anchor_table(docs: DataFrame, length: int, reach: int) -> DataFrame:
+def anchor_table(docs: DataFrame, length: int) -> DataFrame:
     """One row an anchor: its starts, how far it lies behind the first, and the
     ranks of the prefix they share and of all their bytes."""
+    reach, gram = _window(length)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [x.split()[0] for x in _ANCHOR_COLUMNS.split(", ")]
         rank = xxhash.xxh3_64_intdigest
@@ -74,7 +84,7 @@ def anchor_table(docs: DataFrame, length: int, reach: int) -> DataFrame:
             rows = []
             for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"], strict=True):
                 data = text.encode()
-                for place, first, last in anchors(data, length, reach):
+                for place, first, last in anchors(data, length, reach, gram):
                     rows.append((doc_id, key, first, last - first + 1, place - first,
                                  rank(data[place:place + length - reach + 1]),
                                  rank(data[first:last + length], seed=place - first)))
@@ -136,9 +146,8 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     Equal rows count as two places. Rows without text, or with a shorter one,
     have no spans."""
-    reach = 1 << ((2 * length // 3).bit_length() - 1)
     texts = keyed(docs).where(F.octet_length("text") >= length)
-    found = anchor_table(texts, length, reach)
+    found = anchor_table(texts, length)
     common = materialize(found.groupBy("prefix").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1").select("prefix"),
                          "prefixes")
     groups = materialize(found.join(common, "prefix").withColumn("weight", F.lit(1)), "anchors")

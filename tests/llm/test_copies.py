@@ -86,7 +86,7 @@ def covered(texts, length):
 
 
 @pytest.mark.parametrize("name", ["documents", "odd_documents"])
-@pytest.mark.parametrize("length", [50, 200])
+@pytest.mark.parametrize("length", [5, 20, 27, 50, 200])
 def test_repeated_bytes_match_brute_force(request, name, length):
     docs = request.getfixturevalue(name)
     rows = [(x["doc_id"], (x["text"] or "").encode()) for x in docs.collect()]
