@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import language, licenses, line_rules, near_copies, packing, piece_transducer, repeats, sharding, token_files, vector_search
+from reelstats.llm import (language, licenses, line_rules, near_copies, packing, piece_transducer, quality_model, repeats, sharding,
+                           spelling_variants, token_alignment, token_files, vector_search)
 from reelstats.session import ensure_checkpoint_dir
 
 WINDOW = 2048
@@ -83,3 +84,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur again."""
     return repeats.removal_report(_documents(spark, data_dir), length=200)
+
+
+def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality. A third of the documents, by
+    checksum of their ids, is held out of training."""
+    docs = _documents(spark, data_dir).select(
+        "doc_id", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1).alias("held_out"), "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
+    model = quality_model.train(quality_model.training_texts(docs.where("NOT held_out").join(labels, "doc_id")))
+    return quality_model.with_quality(docs, model, "score").select(
+        "doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents, each with the usual spelling that it is a variant of."""
+    return spelling_variants.variants(_documents(spark, data_dir))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document."""
+    return token_alignment.alignment_report(_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
