@@ -23,8 +23,8 @@ MAX_CHARS = 100_000
 PASSES = 40
 ROUNDS = 3
 _BINS = 12
-# Bytes of text that are looked at together.
-_TOGETHER = 1 << 21
+# Bytes of text that are looked at together. A longer line counts as several.
+_TOGETHER = 1 << 20
 _SPACE, _UPPER, _LOWER, _DIGIT, _PUNCTUATION, _SYMBOL, _OTHER = range(7)
 
 
@@ -58,7 +58,7 @@ def look(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = np.diff(first, append=len(begin))
     last = np.append(first[1:], len(begin)) - 1
     low, high = begin[first], end[last]
-    total = [np.zeros(len(raw) + 1, np.int64) for _ in range(7)]
+    total = [np.zeros(len(raw) + 1, np.int32) for _ in range(7)]
     for k in range(1, 7):
         np.cumsum(kind == k, out=total[k][1:])
     count = [x[high] - x[low] for x in total]
@@ -94,7 +94,16 @@ def lines_of(texts: list[str | None]) -> Lines:
     """The lines of whole texts that have a word."""
     data = [(x or "").encode() for x in texts]
     breaks = np.array([x.count(b"\n") + 1 for x in data], int)
-    line, size, figures = look(b"\n".join(data))
+    data, at, line, found = b"\n".join(data), 0, 0, []
+    while at < len(data):
+        end = at + _TOGETHER
+        if end < len(data):
+            end = data.rfind(b"\n", at, end) + 1 or data.rfind(b" ", at, end) + 1 or end
+        number, size, figures = look(data[at:end])
+        found.append((number + line, size, figures))
+        line += data.count(b"\n", at, end)
+        at = end
+    line, size, figures = map(np.concatenate, zip(*found or [look(b"")], strict=True))
     return Lines(np.searchsorted(np.cumsum(breaks), line, side="right"), size, figures)
 
 

@@ -4,8 +4,7 @@ Words with the same counts of letters from each letter group share a leaf of a t
 whose levels are the groups. An inserted letter raises one count by one, a deleted one
 lowers one, a replaced one does both or nothing. So a depth-first search that may go one
 count too high once and one too low once reaches every near word, and only words in the
-leaves that it reaches are compared. The first levels of the trie deal the words out to
-tasks; each word also visits the neighbouring subtrees that its budget allows.
+leaves that it reaches are compared.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -28,16 +26,12 @@ MIN_LETTERS = 7
 USUAL = 10
 # One deletion is made in one of so many words of a document.
 DAMAGED = 31
-# Letter groups, one a level; the first levels, with the length, name a subtree.
-_GROUPS = ["ae", "io", "nu", "rt", "sd", "lc", "mhg", "pbfv", "kqjwxyz"]
-_TOP = 4
-# Words of a subtree that one task holds as a trie, and distinct words a task counts at once.
-BLOCK = 50_000
+# Letter groups, one a level of the trie.
+_GROUPS = ["e", "a", "io", "n", "u", "r", "t", "s", "dl", "ch", "mg", "pbfv", "kqjwxyz"]
+# Distinct words that a task counts at once.
 _COUNTED = 300_000
 # Subtrees of so few words are compared without going deeper.
-_FEW = 4
-# Rows of a subtree: words it holds, and its own and other words that look for near ones.
-_HELD, _OWN, _VISITOR = range(3)
+_FEW = 24
 
 
 def level(letter: str) -> int:
@@ -48,11 +42,6 @@ def level(letter: str) -> int:
 _LEVEL = np.array([level(chr(x)) for x in range(256)])
 
 
-def letter_counts(word: str) -> np.ndarray:
-    """How many letters of each group a word has."""
-    return np.bincount(_LEVEL[np.frombuffer(word.encode("latin-1"), np.uint8)], minlength=len(_GROUPS) + 1)
-
-
 def is_near(a: str, b: str) -> bool:
     """Whether two words differ by exactly one inserted, deleted or replaced character."""
     if len(a) > len(b):
@@ -96,82 +85,82 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
 
 
-class Trie:
-    """Words, each with its frequency, by their successive letter-group counts."""
-
-    def __init__(self, words: list[tuple[str, int]]):
-        self.counts = np.array([letter_counts(x) for x, _ in words], np.int32)
-        order = np.lexsort(self.counts.T[::-1])
-        self.words, self.counts = [words[k] for k in order], self.counts[order]
-
-    def near(self, words: list[str]) -> Iterator[tuple[int, int]]:
-        """(k, j) for each of ``words`` and each near word of the trie. All words go
-        down the trie together; a branch is followed by those with budget for it."""
-        asked = np.array([letter_counts(x) for x in words], np.int32)
-        none = np.zeros(len(words), bool)
-        stack = [(0, 0, len(self.words), np.arange(len(words)), none, none)]
-        while stack:
-            depth, low, high, who, more, less = stack.pop()
-            if depth == asked.shape[1] or high - low <= _FEW:
-                for j in range(low, high):
-                    rest = asked[who, depth:] - self.counts[j, depth:]
-                    fits = (np.maximum(rest, 0).sum(axis=1) + more <= 1) & (np.maximum(-rest, 0).sum(axis=1) + less <= 1)
-                    yield from ((int(k), j) for k in who[fits] if is_near(words[k], self.words[j][0]))
-                continue
-            column = self.counts[low:high, depth]
-            starts = [0, *(np.flatnonzero(np.diff(column)) + 1).tolist(), high - low]
-            for begin, end in zip(starts, starts[1:], strict=False):
-                gap = asked[who, depth] - column[begin]
-                goes = (gap == 0) | (gap == 1) & ~more | (gap == -1) & ~less
-                if goes.any():
-                    stack.append((depth + 1, low + begin, low + end, who[goes], (more | (gap == 1))[goes], (less | (gap == -1))[goes]))
-
-
-def _visits() -> list[list[int]]:
-    """What a word's length and first counts may differ by from those of a near word,
-    for one of the two directions."""
-    out = []
-    for step in product((-1, 0, 1), repeat=_TOP + 1):
-        top = step[1:]
-        more, less = top.count(1), top.count(-1)
-        rest = step[0] - more + less  # in the deeper levels
-        if more <= 1 and less <= 1 and (rest == 0 or rest == 1 and not more or rest == -1 and not less) and step >= (0,) * (_TOP + 1):
-            out.append(list(step))
-    return out
-
-
-def near_pairs(words: DataFrame, block: int = BLOCK) -> DataFrame:
+def letter_counts(words: list[str]) -> np.ndarray:
+    """How many letters of each group each word has."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    levels = _LEVEL[np.frombuffer("".join(words).encode("latin-1"), np.uint8)]
+    width = len(_GROUPS) + 1
+    place = np.repeat(np.arange(len(words)), sizes) * width + levels
+    return np.bincount(place, minlength=len(words) * width).reshape(-1, width).astype(np.int16)
+
+
+def trie_search(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (k, j), k before j in the trie's order, of words whose letter counts may
+    differ by one edit. Node by node, all words go down the trie of all words together,
+    each as far as its budget of one surplus and one deficit lets it."""
+    order = np.lexsort(counts.T[::-1])
+    counts = counts[order]
+    none = np.zeros(len(order), bool)
+    stack = [(0, 0, len(order), np.arange(len(order)), none, none)]
+    while stack:
+        depth, low, high, who, more, less = stack.pop()
+        who, more, less = (x[who < high] for x in (who, more, less))
+        if depth == counts.shape[1] or high - low <= _FEW:
+            gap = counts[who, None, depth:] - counts[None, low:high, depth:]
+            fits = (np.maximum(gap, 0).sum(axis=2) + more[:, None] <= 1) & (np.maximum(-gap, 0).sum(axis=2) + less[:, None] <= 1)
+            k, j = np.nonzero(fits & (who[:, None] < np.arange(low, high)))
+            yield order[who[k]], order[low + j]
+            continue
+        column = counts[low:high, depth]
+        starts = [0, *(np.flatnonzero(np.diff(column)) + 1).tolist(), high - low]
+        for begin, end in zip(starts, starts[1:], strict=False):
+            gap = counts[who, depth] - column[begin]
+            goes = (gap == 0) | (gap == 1) & ~more | (gap == -1) & ~less
+            stack.append((depth + 1, low + begin, low + end, who[goes], (more | (gap == 1))[goes], (less | (gap == -1))[goes]))
+
+
+def near_pairs(words: DataFrame) -> DataFrame:
     """(a, n_a, b, n_b): each pair of near words of (word, n), once.
 
-    A subtree of more than ``block`` words is held in parts, each by one task, and all
-    its visitors go to each part. Visitors pass by in batches."""
-    groups = [F.length(F.regexp_replace("word", f"[^{x}]", "")) for x in _GROUPS[:_TOP]]
-    placed = materialize(words.select("word", "n", F.array(F.length("word"), *groups).alias("top")), "subtrees")
-    parts = placed.groupBy("top").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"))
-    held = placed.join(parts, "top").select("top", F.pmod(F.xxhash64("word"), "parts").alias("part"), F.lit(_HELD).alias("role"), "word", "n")
-    steps = F.explode(F.array(*[F.array(*map(F.lit, x)) for x in _visits()])).alias("step")
-    role = F.when(F.exists("step", lambda x: x != 0), _VISITOR).otherwise(_OWN).alias("role")
-    visits = (placed.select("word", "n", "top", steps)
-              .select("word", "n", role, F.zip_with("top", "step", lambda x, y: x + y).alias("top")).join(parts, "top")
-              .select("top", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "role", "word", "n"))
+    One edit leaves one half of a word as it is. So words meet by their first and by
+    their last half, split by the length of the shorter word of a pair, and each such
+    group has a trie. A group's words share half of their letters and nearly their
+    length, which bounds its size."""
+    shorter = F.explode(F.array(F.length("word"), F.length("word") - 1)).alias("shorter")
+    half = F.floor(F.col("shorter") / 2).cast("int")
+    ends = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.substring("word", F.lit(1), half).alias("half")),
+                             F.struct(F.lit(1).alias("side"), F.expr("right(word, shorter - floor(shorter / 2))").alias("half")))).alias("end")
+    rows = words.select("word", "n", shorter).select("word", "n", "shorter", ends).select("shorter", "end.side", "end.half", "word", "n")
+
+    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
+        words, n, shorter, side, half = (rows[x].tolist() for x in ("word", "n", "shorter", "side", "half"))
+        keys = list(zip(shorter, side, half, strict=True))
+        starts = [k for k in range(len(keys)) if not k or keys[k] != keys[k - 1]] + [len(keys)]
+        counts, out = letter_counts(words), []
+        for low, high in zip(starts, starts[1:], strict=False):
+            if high - low < 2:
+                continue
+            size, cut = shorter[low], shorter[low] // 2
+            for who, near in trie_search(counts[low:high]):
+                for k, j in zip((who + low).tolist(), (near + low).tolist(), strict=True):
+                    a, b = words[k], words[j]
+                    # Pairs of two longer words, and those with both halves alike, are met elsewhere too.
+                    if size in (len(a), len(b)) and is_near(a, b) and not (side[low] and a[:cut] == b[:cut]):
+                        out.append((a, n[k], b, n[j]))
+        return pd.DataFrame(out, columns=["a", "n_a", "b", "n_b"])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place, held, trie = None, [], None
+        rest = None
         for batch in batches:
-            batch["place"] = list(zip(batch["top"].map(tuple), batch["part"], strict=True))
-            for here, rows in batch.groupby("place", sort=False):
-                if here != place:
-                    place, held, trie = here, [], None
-                is_held = rows["role"] == _HELD
-                held += zip(rows["word"][is_held], rows["n"][is_held], strict=True)
-                asked = rows[~is_held]
-                if len(asked) and held:
-                    trie = trie or Trie(held)
-                    who, n, own = asked["word"].tolist(), asked["n"].tolist(), (asked["role"] == _OWN).tolist()
-                    pairs = [(who[k], n[k], *trie.words[j]) for k, j in trie.near(who) if not own[k] or who[k] < trie.words[j][0]]
-                    yield pd.DataFrame(pairs, columns=["a", "n_a", "b", "n_b"])
-
-    return (held.unionByName(visits).repartition("top", "part").sortWithinPartitions("top", "part", "role")
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            last = rows.iloc[-1]
+            open_group = (rows["half"] == last["half"]) & (rows["side"] == last["side"]) & (rows["shorter"] == last["shorter"])
+            yield pairs(rows[~open_group])
+            rest = rows[open_group]
+        if rest is not None:
+            yield pairs(rest)
+
+    return (rows.repartition("shorter", "side", "half").sortWithinPartitions("shorter", "side", "half")
             .mapInPandas(search, "a string, n_a long, b string, n_b long"))
 
 

@@ -14,7 +14,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from itertools import accumulate, chain
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
-from tokenizers import Tokenizer
 
-from reelstats.llm.encoding import tokenizer_text
+from reelstats.llm.encoding import encoder, tokenizer_text
 from reelstats.operators.common import broadcast_if_small
 from reelstats.sources.stages import materialize
 
@@ -34,59 +33,77 @@ RANGE = 1 << 16
 FAN = 16
 # Neither tokenizer joins what stands on both sides of a space or line feed that
 # follows a visible character.
-_WORDS = re.compile(r"\s*\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]\s*)?|\s+")
 _BORDER = re.compile(rb"(?<=[!-~])[ \n]")
-_REMEMBERED = 400_000
+# Words whose pieces a worker remembers, and the longest of them.
+_REMEMBERED = 600_000
 _LONGEST = 40
 # A token as one number: its end, which tokenizer it is of, its id.
 _ID_BITS = 21
 _PAIR = 1 << _ID_BITS
 # Rows of the table of linked ids up to which every task gets all of it.
 _SENT_PAIRS = 1_000_000
+# An id is written before a comma, a bar or a semicolon.
+_MARKS = np.array([",", "|", ";"])
 
-FRAGMENT = ("head array<long>, groups string, n_groups long, n_a long, n_b long, links binary, "
+FRAGMENT = ("head array<long>, groups binary, n_groups long, n_a long, n_b long, links binary, "
             "tail array<long>, whole boolean")
 
 
 class Fragment(NamedTuple):
     """Tokens that end in a byte range. ``groups`` is null if no end is common, and
-    all tokens are in ``head`` then; ``links`` are pairs of ids as 64-bit numbers;
-    ``whole`` is false if the tokens' bytes are not those of the text."""
-    head: list[int]
-    groups: str | None
+    all tokens are in ``head`` then; each group is written as its ids, with a semicolon
+    after it. ``links`` are pairs of ids as 64-bit numbers; ``whole`` is false if the
+    tokens' bytes are not those of the text."""
+    head: np.ndarray
+    groups: bytes | None
     n_groups: int
     n_a: int
     n_b: int
     links: bytes
-    tail: list[int]
+    tail: np.ndarray
     whole: bool
 
 
-def closed(tokens: list[int]) -> Fragment:
+_NONE = np.empty(0, np.int64)
+
+
+@lru_cache(maxsize=1)
+def _written() -> np.ndarray:
+    """Ids with each mark, padded with zero bytes; larger ones are written when met."""
+    return np.char.add(np.arange(1 << 16).astype("U8")[:, None], _MARKS).astype("S8").ravel()
+
+
+def _text(ids: np.ndarray, marks: np.ndarray) -> bytes:
+    if ids.max(initial=0) < 1 << 16:
+        return _written()[ids * 3 + marks].tobytes().replace(b"\0", b"")
+    return "".join(f"{k}{',|;'[m]}" for k, m in zip(ids.tolist(), marks.tolist(), strict=True)).encode()
+
+
+def closed(tokens: np.ndarray) -> Fragment:
     """Tokens that start and end at common places, as closed groups."""
-    a = [x for x in tokens if not x >> _ID_BITS & 1]
-    b = [x for x in tokens if x >> _ID_BITS & 1]
-    i = j = begin_a = begin_b = 0
-    groups, links = [], []
-    while i < len(a) and j < len(b):
-        links.append((a[i] % _PAIR) * _PAIR + b[j] % _PAIR)
-        end_a, end_b = a[i] >> _ID_BITS + 1, b[j] >> _ID_BITS + 1
-        i += end_a <= end_b
-        j += end_b <= end_a
-        if end_a == end_b:
-            sides = (",".join(str(x % _PAIR) for x in side) for side in (a[begin_a:i], b[begin_b:j]))
-            groups.append("|".join(sides))
-            begin_a, begin_b = i, j
-    return Fragment([], ";".join(groups), len(groups), len(a), len(b), np.array(links, "<i8").tobytes(), [], True)
-
-
-def fragment(tokens: list[int], whole: bool = True) -> Fragment:
+    if not len(tokens):
+        return START
+    ends, side, ids = tokens >> _ID_BITS + 1, tokens >> _ID_BITS & 1, tokens & _PAIR - 1
+    last = np.diff(ends, append=-1) != 0
+    # Between two neighbouring ends, of whichever tokenizer, one token of each is open.
+    places, is_b = ends[last], side == 1
+    a, b = ids[~is_b], ids[is_b]
+    links = a[np.searchsorted(ends[~is_b], places)] * _PAIR + b[np.searchsorted(ends[is_b], places)]
+    common = ends[1:][~last[:-1]]
+    part = np.searchsorted(common, ends) * 2 + side
+    order = np.argsort(part, kind="stable")
+    step = np.diff(part[order], append=part[order[-1]] + 1)
+    marks = np.where(step == 0, 0, np.where(side[order] == 0, 1, 2))
+    return Fragment(_NONE, _text(ids[order], marks), len(common), len(a), len(b), links.tobytes(), _NONE, True)
+
+
+def fragment(tokens: np.ndarray, whole: bool = True) -> Fragment:
     """The fragment of the tokens of a range, given in order of their ends."""
-    ends = [x >> _ID_BITS + 1 for x in tokens]
-    common = [k for k in range(1, len(ends)) if ends[k] == ends[k - 1]]
-    if not common:
-        return Fragment(tokens, None, 0, 0, 0, b"", [], whole)
-    first, last = common[0] + 1, common[-1] + 1
+    ends = tokens >> _ID_BITS + 1
+    common = np.flatnonzero(ends[1:] == ends[:-1]) + 2
+    if not len(common):
+        return Fragment(tokens, None, 0, 0, 0, b"", _NONE, whole)
+    first, last = common[0], common[-1]
     return closed(tokens[first:last])._replace(head=tokens[:first], tail=tokens[last:], whole=whole)
 
 
@@ -94,82 +111,78 @@ def join(left: Fragment, right: Fragment) -> Fragment:
     """The fragment of two neighbouring ranges."""
     whole = left.whole and right.whole
     if left.groups is None:
-        return right._replace(head=left.head + right.head, whole=whole)
+        return right._replace(head=np.concatenate([left.head, right.head]), whole=whole)
     if right.groups is None:
-        return left._replace(tail=left.tail + right.head, whole=whole)
-    parts = [left, closed(left.tail + right.head), right]
-    return Fragment(left.head, ";".join(x.groups for x in parts if x.groups), sum(x.n_groups for x in parts),
+        return left._replace(tail=np.concatenate([left.tail, right.head]), whole=whole)
+    parts = [left, closed(np.concatenate([left.tail, right.head])), right]
+    return Fragment(left.head, b"".join(x.groups for x in parts), sum(x.n_groups for x in parts),
                     sum(x.n_a for x in parts), sum(x.n_b for x in parts), b"".join(x.links for x in parts), right.tail, whole)
 
 
-START = Fragment([], "", 0, 0, 0, b"", [], True)
+START = Fragment(_NONE, b"", 0, 0, 0, b"", _NONE, True)
 
 
-def chained(parts: list[Fragment]) -> Fragment:
-    """The closed groups of neighbouring stretches, each without open ends."""
-    return Fragment([], ";".join([x.groups for x in parts]), sum([x.n_groups for x in parts]), sum([x.n_a for x in parts]),
-                    sum([x.n_b for x in parts]), b"".join([x.links for x in parts]), [], all([x.whole for x in parts]))
+class PieceEncoder(dict):
+    """Stretch of text that no piece leaves -> bytes of its ids; short ones are
+    remembered."""
+    stretches = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+
+    def __init__(self, library: SentencePieceProcessor):
+        super().__init__()
+        self.library = library
+
+    def __missing__(self, text: str) -> bytes:
+        out = np.array(self.library.encode(text), "<i4").tobytes()
+        if len(text) <= _LONGEST:
+            if len(self) >= _REMEMBERED:
+                self.clear()
+            self[text] = out
+        return out
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join([self[x] for x in self.stretches.findall(text)]), "<i4").astype(np.int64)
 
 
-class Aligner(dict):
-    """Stretch of text that no token leaves -> its closed groups. One worker keeps
-    its aligner for all its tasks."""
+class Aligner:
+    """Both tokenizers, and the bytes of their tokens."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        super().__init__()
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True  # in a text they are ordinary characters
+        self.a = encoder(byte_level)
         letters = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [x for x in range(256) if x not in letters]
         byte = {chr(x): x for x in letters} | {chr(256 + k): x for k, x in enumerate(rest)}
-        vocabulary = self.a.get_vocab(with_added_tokens=False)
+        vocabulary = self.a.tokenizer.get_vocab(with_added_tokens=False)
         self.bytes_a = {k: bytes(byte[c] for c in x) for x, k in vocabulary.items() if all(c in byte for c in x)}
         proto = model_format.ModelProto.FromString(pieces)
         kinds = model_format.ModelProto.SentencePiece
         if any(re.search("[^▁]▁|\n", x.piece) for x in proto.pieces):
             raise ValueError("a piece goes on past the end of a word")
         proto.normalizer_spec.add_dummy_prefix = False
-        self.b = SentencePieceProcessor(model_proto=proto.SerializeToString())
+        self.b = PieceEncoder(SentencePieceProcessor(model_proto=proto.SerializeToString()))
         self.bytes_b = {k: bytes([int(x.piece[3:5], 16)]) if x.type == kinds.BYTE else x.piece.replace("▁", " ").encode()
                         for k, x in enumerate(proto.pieces)}
+        self.sizes = [np.array([len(x.get(k, b"")) for k in range(max(x) + 1)]) for x in (self.bytes_a, self.bytes_b)]
 
-    def tokens(self, text: str) -> tuple[list[int], bool]:
-        """The tokens of both, by their ends, and whether their bytes are the text's."""
-        data, tokens, same = text.encode(), [], True
-        found = (self.a.encode(text, add_special_tokens=False).ids, self.bytes_a), (self.b.encode(text), self.bytes_b)
-        for side, (ids, table) in enumerate(found):
-            spelled = [table[k] for k in ids]
-            tokens += [(end * 2 + side) * _PAIR + k for end, k in zip(accumulate(map(len, spelled)), ids, strict=True)]
-            same = same and b"".join(spelled) == data
-        return sorted(tokens), same
-
-    def __missing__(self, text: str) -> Fragment:
-        tokens, same = self.tokens(text)
-        out = closed(tokens)._replace(whole=same)
-        if len(text) <= _LONGEST:
-            if len(self) >= _REMEMBERED:
-                self.clear()
-            self[text] = out
-        return out
-
-    def align(self, text: str) -> Fragment:
-        """The closed groups of a whole text."""
-        return chained([self[x] for x in _WORDS.findall(text)])
+    def tokens(self, text: str) -> tuple[np.ndarray, bool]:
+        """The tokens of both by their ends, and whether their bytes are the text's."""
+        data = text.encode()
+        ids = np.frombuffer(self.a.encode(text), self.a.type).astype(np.int64), self.b.encode(text)
+        # The first tokenizer spells any text; the second writes spaces as a sign of its own.
+        ends = [np.cumsum(size[k]) for size, k in zip(self.sizes, ids, strict=True)]
+        same = all(len(x) and x[-1] == len(data) for x in ends) and "▁" not in text
+        return np.sort(np.concatenate([(end * 2 + side) * _PAIR + k for side, (end, k) in enumerate(zip(ends, ids, strict=True))])), same
 
     def align_range(self, text: str, begin: int, low: int, high: int) -> Fragment:
         """The fragment of bytes ``low`` to ``high`` of a longer text, of which
         ``text`` is a stretch from byte ``begin`` that no token leaves."""
-        inside, before, after, at = [], [], [], begin
-        for word in _WORDS.findall(text):
-            end = at + len(word.encode())
-            if low <= at and end <= high:
-                inside.append(self[word])
-            elif low < end and at < high:
-                tokens, same = self.tokens(word)
-                part = [x for x in (x + at * 2 * _PAIR for x in tokens) if low < x >> _ID_BITS + 1 <= high]
-                (after if inside or at >= low else before).append(fragment(part, same))
-            at = end
-        return reduce(join, [*before, *([chained(inside)] if inside else []), *after])
+        tokens, same = self.tokens(text)
+        tokens += begin * 2 * _PAIR
+        ends = tokens >> _ID_BITS + 1
+        return fragment(tokens[(low < ends) & (ends <= high)], same)
+
+    def align(self, text: str) -> Fragment:
+        """The fragment of a whole text."""
+        return fragment(*self.tokens(text))
 
 
 def byte_ranges(data: bytes, size: int) -> Iterator[tuple[int, int, int, int]]:
@@ -200,7 +213,7 @@ def _finish(found: Fragment) -> dict:
         return {"n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups_sha256": "", "links": [], "times": []}
     links, times = np.unique(np.frombuffer(found.links, "<i8"), return_counts=True)
     return {"n_a": found.n_a, "n_b": found.n_b, "n_groups": found.n_groups, "n_links": len(found.links) // 8,
-            "groups_sha256": hashlib.sha256(found.groups.encode()).hexdigest(), "links": links, "times": times}
+            "groups_sha256": hashlib.sha256(found.groups[:-1]).hexdigest(), "links": links, "times": times}
 
 
 FINISHED = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<long>, times array<long>"
@@ -224,7 +237,7 @@ def _long_texts(texts: DataFrame, tokenizers, size: int) -> DataFrame:
 
     def joined(rows: pd.DataFrame) -> Fragment:
         rows = rows.sort_values("part")[list(Fragment._fields)]
-        return reduce(join, [Fragment(*x)._replace(head=list(x.head), tail=list(x.tail)) for x in rows.itertuples(index=False)])
+        return reduce(join, [Fragment(*x)._replace(head=x.head.astype(np.int64), tail=x.tail.astype(np.int64)) for x in rows.itertuples(index=False)])
 
     def step(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([(rows["key"].iloc[0], rows["part"].iloc[0] // FAN, *joined(rows))], columns=["key", "part", *Fragment._fields])

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -81,9 +82,10 @@ def test_joining_fragments_is_associative(libraries):
         tokens, _ = tool.tokens(text)
         for _ in range(50):
             cuts = sorted(picks.choices(range(len(text.encode()) + 1), k=3))
-            a, b, c, d = [fragment([x for x in tokens if low < x // (2 * _PAIR) <= high])
+            a, b, c, d = [fragment(tokens[(low < tokens // (2 * _PAIR)) & (tokens // (2 * _PAIR) <= high)])
                           for low, high in zip([0, *cuts], [*cuts, len(text.encode())], strict=True)]
-            assert join(join(a, b), join(c, d)) == join(a, join(b, join(c, d))) == fragment(tokens)
+            ways = [join(join(a, b), join(c, d)), join(a, join(b, join(c, d))), fragment(tokens)]
+            assert len({repr([x.tolist() if isinstance(x, np.ndarray) else x for x in way]) for way in ways}) == 1
 
 
 def test_ranges_cover_a_text_once():

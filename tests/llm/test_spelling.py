@@ -59,14 +59,14 @@ def test_variants_equal_all_pairs(request, spark, name):
         assert {x["root"] for x in found if x["word"].startswith("charact")} == {"characters"}
 
 
-def test_large_subtrees_are_searched_in_parts(spark):
+def test_pairs_among_many_similar_words(spark):
     letters = "abcdefg"
     words = sorted({"wordwo" + a + b + c for a in letters for b in letters for c in letters})
+    words += [x + "s" for x in words[::2]] + [x[1:] for x in words[::3]]
     rows = spark.createDataFrame([(x,) for x in words], "word string").withColumn("n", F.lit(2))
     truth = {(a, b) for a in words for b in words if a < b and edits(a, b) == 1}
-    for block in (5, 1000):
-        found = near_pairs(rows, block).collect()
-        assert len(found) == len(truth) and {tuple(sorted((x["a"], x["b"]))) for x in found} == truth
+    found = near_pairs(rows).collect()
+    assert len(found) == len(truth) and {tuple(sorted((x["a"], x["b"]))) for x in found} == truth
 
 
 def test_is_near_equals_edit_distance():
