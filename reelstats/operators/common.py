@@ -21,6 +21,32 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+# A key with more than one in so many rows is dealt over several tasks.
+HEAVY_SHARE = 200
+HEAVY_PARTS = 32
+
+
+def split_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``table`` (one row a key) on ``key``, whatever share of the
+    rows one key holds.
+
+    A small table goes to every task. Else the rows of each heavy key (there are fewer
+    than ``HEAVY_SHARE``) are dealt over ``HEAVY_PARTS`` tasks, and the key's table row
+    goes to each of them. ``how`` is 'inner' or 'left'."""
+    small = table.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    return rows.join(F.broadcast(table), key, how) if small else _dealt_join(rows, table, key, how)
+
+
+def _dealt_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    heavy = [x[0] for x in counts.where(F.col("_n") > total / HEAVY_SHARE).select(key).collect()]
+    is_heavy = F.col(key).isin(heavy) if heavy else F.lit(False)
+    part = F.when(is_heavy, F.pmod(F.xxhash64(*rows.columns), F.lit(HEAVY_PARTS))).otherwise(0).cast("int")
+    parts = F.when(is_heavy, F.sequence(F.lit(0), F.lit(HEAVY_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    return rows.withColumn("_part", part).join(table.withColumn("_part", F.explode(parts)), [key, "_part"], how).drop("_part")
+
+
 def as_list(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelstats.functions import text
 from reelstats.functions.calendar import DAY_S, calendar_columns
 from reelstats.operators.common import (broadcast_if_small, period_counts,
-                                        quantiles_from_counts, running_position)
+                                        quantiles_from_counts, running_position, split_join)
 
 GENRE_WIDTH_DEFAULT = 8
 
@@ -155,9 +155,8 @@ def early_reviewer_flag(clean: DataFrame) -> DataFrame:
 
 
 def with_user_type(clean: DataFrame) -> DataFrame:
-    """Rows with their user's type. The flag table has one row per user and
-    is joined on user_id; AQE splits a hot user's partition."""
-    return clean.join(early_reviewer_flag(clean).select("user_id", "user_type"), "user_id")
+    """Rows with their user's type."""
+    return split_join(clean, early_reviewer_flag(clean).select("user_id", "user_type"), "user_id")
 
 
 def negative_age_audit(clean: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.common import broadcast_if_small
+from reelstats.operators.common import split_join
 
 MODEL_COLUMNS = ("rating", "year")
 
@@ -63,8 +63,7 @@ def user_mean_effects(rated: DataFrame, penalty: float = 5.0) -> DataFrame:
 def film_mean_effects(rated: DataFrame, users: DataFrame, penalty: float = 5.0) -> DataFrame:
     """Per film: the mean and ridge effect of rating − mu − b_user."""
     mu = float(rated.agg(F.avg("rating")).first()[0])
-    u = broadcast_if_small(users.select("user_id", "b_user"))
     e = F.col("rating") - F.lit(mu) - F.col("b_user")
-    return rated.join(u, "user_id").groupBy("movie_id").agg(
+    return split_join(rated, users.select("user_id", "b_user"), "user_id").groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg(e).alias("b_film"),
         (F.sum(e) / (F.count(F.lit(1)) + F.lit(penalty))).alias("b_film_ridge"))

@@ -14,7 +14,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.common import quantiles_from_counts, running_position
+from reelstats.operators.common import quantiles_from_counts, running_position, split_join
+from reelstats.sources.stages import materialize
 
 QUARTILES = {"c0": 0.0, "c1": 0.25, "c2": 0.5, "c3": 0.75, "c4": 1.0}
 
@@ -70,7 +71,7 @@ def balance_holdout(rows: DataFrame, candidate: str, id_col: str = "rating_id",
     users = train.select("user_id").distinct().withColumn("_u", F.lit(True))
     films = train.select("movie_id").distinct().withColumn("_m", F.lit(True))
     cands = (rows.where(F.col(candidate)).select(id_col, "user_id", "movie_id")
-             .join(users, "user_id", "left").join(films, "movie_id", "left"))
+             .transform(split_join, users, "user_id", "left").transform(split_join, films, "movie_id", "left"))
     kept = F.coalesce(F.col("_u"), F.lit(False)) & F.coalesce(F.col("_m"), F.lit(False))
     return (train.select(id_col, F.lit(train_part).alias("part"))
             .unionByName(cands.select(id_col, F.when(kept, holdout_part)
@@ -80,17 +81,17 @@ def balance_holdout(rows: DataFrame, candidate: str, id_col: str = "rating_id",
 def three_way_split(rows: DataFrame, seed: int, id_col: str = "rating_id",
                     holdout_p: float = 0.1, train_p: float = 0.8) -> DataFrame:
     """id, part in 'train' / 'test' / 'holdout': a balanced 10 % holdout,
-    then a balanced 80/20 split of the rest."""
-    base = rows.select(id_col, "user_id", "movie_id", "rating")
+    then a balanced 80/20 split of the rest. Rows and first split are written once, as
+    each step reads its input several times."""
+    base = materialize(rows.select(id_col, "user_id", "movie_id", "rating"), "split-rows")
     first = stratified_split(base, holdout_p, seed, id_col)
-    step1 = balance_holdout(base.join(first.select(id_col, "selected"), id_col), "selected",
-                            id_col, "rest", "holdout")
+    candidates = materialize(base.join(first.select(id_col, "selected"), id_col), "split-candidates")
+    step1 = materialize(balance_holdout(candidates, "selected", id_col, "rest", "holdout"), "split-holdout")
     holdout = step1.where(F.col("part") == "holdout").select(id_col, "part")
-    rest = base.join(step1.where(F.col("part") == "rest").select(id_col), id_col)
+    rest = materialize(base.join(step1.where(F.col("part") == "rest").select(id_col), id_col), "split-rest")
     second = stratified_split(rest, train_p, _second_seed(seed), id_col)
-    step2 = balance_holdout(
-        rest.join(second.select(id_col, (~F.col("selected")).alias("_cand")), id_col),
-        "_cand", id_col, "train", "test")
+    candidates = materialize(rest.join(second.select(id_col, (~F.col("selected")).alias("_cand")), id_col), "split-candidates")
+    step2 = balance_holdout(candidates, "_cand", id_col, "train", "test")
     return step2.unionByName(holdout)
 
 

@@ -8,11 +8,13 @@ the shared checkpoint folder and reused by later queries and restarts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators import effects, features, kmodes, scaling, split
-from reelstats.operators.common import broadcast_if_small
+from reelstats.operators.common import broadcast_if_small, split_join
 from reelstats.plans.base import Inputs
 from reelstats.sources.stages import StageStore, materialize
 
@@ -140,10 +142,10 @@ def build_feature_table(clean: DataFrame, rated: DataFrame, clusters: DataFrame,
     """Clean rows with cluster, user type and batch running counts, without
     genre levels and the finest calendar parts."""
     labelled = cluster_labels(clean, clusters)
-    types = features.early_reviewer_flag(clean).select("user_id", "user_type")
+    labelled = split_join(labelled, features.early_reviewer_flag(clean).select("user_id", "user_type"), "user_id")
     daily = features.user_daily_running(rated, id_col)
     monthly = features.film_monthly_running(rated, id_col)
-    return (labelled.join(types, "user_id").join(daily, id_col).join(monthly, id_col)
+    return (labelled.join(daily, id_col).join(monthly, id_col)
             .select(id_col, "user_id", "movie_id", "rating", "ts", "name", "release_year",
                     "film_age", "year", "month", "day", "day_of_year", "weekday", "hour",
                     "user_reviews", "movie_reviews", "genre_cluster", "user_type",
@@ -164,6 +166,11 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- model preparation -------------------------------------------------------
 
+def log_files(data_dir: str) -> list[str]:
+    """What a model of the rating log is fitted on."""
+    return [f"{data_dir}/ratings.parquet", f"{data_dir}/films.parquet"]
+
+
 class ModelData:
     """Train / test / holdout feature rows, the train scaler and the train
     film clusters for one input and seed, as stage tables. Each stage is
@@ -179,9 +186,9 @@ class ModelData:
         self.spark = spark
         if rated is None:
             inp = Inputs(spark, data_dir)
-            rated, films = inp.rated, inp.films
-        self.rated, self.films, self.id_col = rated, films, id_col
-        self.store = store or StageStore.for_run(spark, "model_data", data_dir, seed, k)
+            store = store or StageStore.for_run(spark, "model_data", log_files(data_dir), seed, k)
+            rated, films = store.write("rated_rows", lambda: inp.rated), inp.films
+        self.rated, self.films, self.id_col, self.store = rated, films, id_col, store
         self.seed, self.k = seed, k
         self._memo: dict[str, DataFrame] = {}
 
@@ -259,33 +266,30 @@ def balance_holdout(spark: SparkSession, data_dir: str, p: float = 0.1,
 def three_way_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split assignment; train, test and holdout are also written as
     separate tables, reused on restart."""
-    inp = Inputs(spark, data_dir)
-    store = StageStore.for_run(spark, "three_way_split", data_dir, seed)
-    parts = store.write("split", split.three_way_split(inp.rated, seed))
+    data = ModelData(spark, data_dir, seed)
     for name in ("train", "test", "holdout"):
-        store.write(name, inp.rated.join(parts.where(F.col("part") == name), "rating_id"))
-    return parts
+        data.store.write(name, lambda name=name: data.rated.join(data.parts().where(F.col("part") == name), "rating_id"))
+    return data.parts()
 
 
 # --- effects model -----------------------------------------------------------
 
 class ModelRun:
-    """The fitted sequential model over ModelData, with refits and scores."""
+    """The fitted sequential model over ModelData, with refits and scores. All tables
+    of the fit are stages beside the data, so every query of one model reads the same
+    fit, and a stopped fit goes on after its last finished effect."""
 
     def __init__(self, data: ModelData, mode: str = "ridge"):
-        self.data = data
+        self.data, self.mode = data, mode
         train, test = effects.model_frames(data.scaled("train"), data.scaled("test"))
-        self.fit = effects.fit_sequence(train, test, mode=mode)
-        self.mode = mode
-        self._refits = None
+        self.fit = effects.fit_sequence(train, test, mode=mode, stage=self._stage)
+
+    def _stage(self, name: str, build) -> DataFrame:
+        return self.data.store.write(f"{self.mode}_{name}", build)
 
     def refits(self):
-        if self._refits is None:
-            self._refits = {
-                "without_b5": effects.refit_film_effect(self.fit.states["b4"], self.mode),
-                "without_b4_b5": effects.refit_film_effect(self.fit.states["b3"], self.mode),
-            }
-        return self._refits
+        return {name: effects.refit_film_effect(self.fit.states[state], self.mode, name, self._stage)
+                for name, state in (("without_b5", "b4"), ("without_b4_b5", "b3"))}
 
     def final_coefs(self) -> dict[str, DataFrame]:
         coefs = dict(self.fit.coefs)
@@ -304,14 +308,7 @@ class ModelRun:
 
 def effects_model_fit(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                       mode: str = "ridge") -> DataFrame:
-    run = ModelRun(ModelData(spark, data_dir, seed), mode)
-    store = StageStore.for_run(spark, "effects_model_fit", data_dir, seed, mode)
-    store.write("scaler", run.data.scaler())
-    out = None
-    for name, table in run.fit.coefs.items():
-        stored = store.write(f"coef_{name}", table)
-        out = stored if out is None else out.unionByName(stored)
-    return out
+    return reduce(DataFrame.unionByName, ModelRun(ModelData(spark, data_dir, seed), mode).fit.coefs.values())
 
 
 def effect_penalty_curve(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
@@ -349,8 +346,7 @@ def scoring_features(spark: SparkSession, data_dir: str,
 def score_holdout(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                   mode: str = "ridge") -> DataFrame:
     run = ModelRun(ModelData(spark, data_dir, seed), mode)
-    store = StageStore.for_run(spark, "score_holdout", data_dir, seed, mode)
-    stored = store.write("predictions", run.holdout_scores())
+    stored = run.data.store.write(f"{mode}_holdout_predictions", run.holdout_scores)
     return stored.select("rating_id", "rating", "prediction_scaled", "prediction")
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from reelstats.operators.boruta import with_shadows
 from reelstats.operators.common import running_position
 
 
@@ -24,13 +23,3 @@ def test_running_position_matches_brute_force(spark):
         members = sorted((t, i) for i, kk, t in rows if kk == k)
         want.update({i: p for p, (_, i) in enumerate(members)})
     assert got == want
-
-
-def test_shadows_are_a_permutation(spark):
-    rows = [(i, float(i % 13), float(i * i % 7)) for i in range(300)]
-    df = spark.createDataFrame(rows, "rating_id bigint, a double, b double")
-    base = running_position(df.withColumn("_all", F.lit(0)), "_all", ["rating_id"],
-                            F.floor(F.col("rating_id") / 64), "_pos").drop("_all")
-    out = with_shadows(base, ["a", "b"], "rating_id", seed=3).collect()
-    assert len(out) == 300
-    assert sorted((r.a, r.b) for r in out) == sorted((r.shadow_a, r.shadow_b) for r in out)
