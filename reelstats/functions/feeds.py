@@ -96,3 +96,17 @@ def parse_film_line(line: Column) -> dict[str, Column]:
         "title": F.when(ok, title),
         "genres": F.when(ok, genres),
     }
+
+
+def parse_film_entry(line: Column) -> dict[str, Column]:
+    """``movie::title::genres`` of a whole catalog → status and typed fields. Title and
+    genres stay as written; a catalog may leave genres empty, which gives null.
+
+    Status is the first failed check: 'fields', 'movie'; else 'ok'.
+    """
+    movie_txt = F.regexp_extract(line, FILM_LINE, 1)
+    movie = F.when(movie_txt.rlike(INTEGER), movie_txt.try_cast("bigint"))
+    status = F.when(~line.rlike(FILM_LINE), "fields").when(movie.isNull(), "movie").otherwise("ok")
+    ok = status == "ok"
+    return {"status": status, "movie_id": F.when(ok, movie), "title": F.when(ok, F.regexp_extract(line, FILM_LINE, 2)),
+            "genres": F.when(ok, F.nullif(F.regexp_extract(line, FILM_LINE, 3), F.lit("")))}

@@ -145,6 +145,14 @@ def mean_of_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.mean_of_means(Inputs(spark, data_dir).rated)
 
 
+def id_mean_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.id_mean_tests(Inputs(spark, data_dir).rated)
+
+
+def id_mean_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.id_mean_comparison(Inputs(spark, data_dir).rated)
+
+
 def genre_pair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.genre_pair_summary(Inputs(spark, data_dir).clean_rows)
 

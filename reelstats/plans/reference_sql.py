@@ -361,7 +361,37 @@ FROM latest l FULL OUTER JOIN films f ON l.movie_id = f.movie_id
 """
 
 # Query name → statement, for the checks in tests/.
+SIMILAR_FILMS = _with(""", dev AS (
+  SELECT user_id, movie_id, rating - avg(rating) OVER (PARTITION BY user_id) AS d FROM rated),
+norms AS (SELECT movie_id, sum(d * d) AS norm FROM dev GROUP BY movie_id HAVING sum(d * d) > 0),
+pairs AS (SELECT a.movie_id, b.movie_id AS similar_id, sum(a.d * b.d) AS product, count(*) AS n_common
+          FROM dev a JOIN dev b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+alike AS (SELECT p.movie_id, similar_id, n_common, round(product / sqrt(x.norm * y.norm), 6) AS similarity
+          FROM pairs p JOIN norms x ON x.movie_id = p.movie_id JOIN norms y ON y.movie_id = p.similar_id)
+SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id) AS rank,
+       similar_id, similarity, n_common
+FROM alike QUALIFY rank <= 10""")
+
+YEARLY_BACKTEST = _with(""", dated AS (
+  SELECT *, CAST(year(make_timestamp(epoch_s * 1000000)) AS INTEGER) AS y FROM clean_log),
+years AS (SELECT DISTINCT y AS year FROM dated WHERE y > (SELECT min(y) FROM dated)),
+history AS (SELECT year, user_id, movie_id, arg_max(rating, (epoch_s, rating_id)) AS rating
+            FROM years JOIN dated ON y < year GROUP BY ALL),
+test AS (SELECT y AS year, user_id, movie_id, arg_max(rating, (epoch_s, rating_id)) AS rating
+         FROM dated WHERE y IN (SELECT year FROM years) GROUP BY ALL),
+mu AS (SELECT year, avg(rating) AS mu, count(*) AS n_history FROM history GROUP BY year),
+bu AS (SELECT year, user_id, sum(rating - mu) / (count(*) + 5) AS b_user FROM history JOIN mu USING (year) GROUP BY ALL),
+bf AS (SELECT year, movie_id, sum(rating - mu - b_user) / (count(*) + 5) AS b_film
+       FROM history JOIN mu USING (year) JOIN bu USING (year, user_id) GROUP BY ALL)
+SELECT year, any_value(n_history) AS n_history, count(*) AS n_test,
+       sqrt(avg((mu + coalesce(b_user, 0) + coalesce(b_film, 0) - rating) ** 2)) AS rmse,
+       sqrt(avg((mu - rating) ** 2)) AS rmse_mean,
+       count(*) FILTER (WHERE b_user IS NULL) AS n_new_users, count(*) FILTER (WHERE b_film IS NULL) AS n_new_films
+FROM test JOIN mu USING (year) LEFT JOIN bu USING (year, user_id) LEFT JOIN bf USING (year, movie_id) GROUP BY year""")
+
 BY_QUERY = {
+    "similar_films": SIMILAR_FILMS,
+    "yearly_backtest": YEARLY_BACKTEST,
     "clean_rating_log": CLEAN_RATING_LOG,
     "current_ratings": CURRENT_RATINGS,
     "rated_rows": RATED_ROWS,

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.functions.calendar import utc_date
-from reelstats.functions.feeds import parse_rating_line, valid_epoch, valid_rating
+from reelstats.functions.feeds import parse_film_line, parse_rating_line, valid_epoch, valid_rating
 from reelstats.operators.common import broadcast_if_small
+from reelstats.operators.feeds import CATALOG_COLUMNS, parse_film_lines, upsert_catalog
 from reelstats.sources.stages import StageStore, fingerprint
 from reelstats.sources.tables import LINES_SCHEMA, RATINGS_SCHEMA
 
@@ -160,6 +161,34 @@ def ingest_rating_feed(spark: SparkSession, source_dir: str, out_dir: str,
     return ok.unionByName(rejected)
 
 
+# --- the catalog feed -----------------------------------------------------
+
+def catalog_upsert_stream(spark: SparkSession, source_dir: str, films: DataFrame, out_dir: str,
+                          files_per_batch: int = 1) -> DataFrame:
+    """The catalog ``films`` kept up to date from catalog-change lines as they land:
+    movie_id, title, genres, source.
+
+    Each micro-batch is merged into the newest catalog and committed as its next version
+    by a rename. The catalog remembers the line that each entry is from, so an older line
+    never replaces a newer one, and a batch that is merged again after a stop changes
+    nothing. Each rejected line is written once to ``out_dir/quarantine``."""
+    out = out_dir.rstrip("/")
+    store = StageStore(spark, out)
+    bad = BatchTable(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = batch.select("line_no", F.col("line").alias("text"), *[v.alias(k) for k, v in parse_film_line(F.col("line")).items()]).persist()
+        current = store.read_current("catalog")
+        store.commit_version("catalog", upsert_catalog(films if current is None else current, parsed))
+        known = bad.read().where(F.col("batch_id") != batch_id).select("line_no", "text")
+        bad.append(parsed.where("status != 'ok'").dropDuplicates(["line_no", "text"]).join(known, ["line_no", "text"], "left_anti"), batch_id)
+        parsed.unpersist()
+
+    _run(read_stream(spark, source_dir, LINES_SCHEMA, files_per_batch), f"{out}/_checkpoint", handle, f"catalog-{fingerprint(out)}")
+    current = store.read_current("catalog")
+    return (upsert_catalog(films, parse_film_lines(spark.createDataFrame([], LINES_SCHEMA))) if current is None else current).select(*CATALOG_COLUMNS)
+
+
 # --- the rating log -------------------------------------------------------
 
 def _keyed_stream(spark: SparkSession, source_dir: str, films: DataFrame, out_dir: str,

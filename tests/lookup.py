@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-MODULES = ["explore", "modeling", "ingest", "selection", "approx", "streams"]
+MODULES = ["explore", "modeling", "ingest", "selection", "approx", "recommender", "scoring"]
 
 
 def find(name: str):
