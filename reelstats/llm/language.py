@@ -31,15 +31,29 @@ _BUCKETS = 1 << 16
 # Words that are labelled at once, and words whose weights a task remembers.
 _TOGETHER = 200_000
 _REMEMBERED = 400_000
+# Mean length from which words are cut into stretches, and the length of these.
+LONG_WORD = 30
+STRETCH = 8
+# Longer chains are labelled in parts, each with some words on both sides of it.
+_PART = 2000
+_BESIDE = 60
 _EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 
 
+def words_of(line: str) -> list[str]:
+    """The words of a line. Where they are very long, as in writing without spaces, they
+    are stretches of ``STRETCH`` characters."""
+    found = line.split()
+    if len(line) <= LONG_WORD * len(found):
+        return found
+    return [x[k:k + STRETCH] for x in found for k in range(0, len(x), STRETCH)]
+
+
 def features(word: str) -> list[int]:
     """Buckets of a word's features; none for a word without letters."""
     core = _EDGES.sub("", word).lower()
     if not core:
         return []
-    core = core[:40]
     marked = f"^{core}$"
     found = [f"={core}", *(f"<{core[:n]}" for n in (1, 2, 3)), *(f">{core[-n:]}" for n in (1, 2, 3))]
     found += [marked[k:k + n] for n in (2, 3) for k in range(len(marked) - n + 1)]
@@ -102,7 +116,7 @@ class LanguageModel:
 
 def train(lines: list[tuple[str, str]], passes: int = PASSES) -> LanguageModel | None:
     """A model from (language, line) pairs; None if there are none."""
-    lines = [(language, words) for language, line in lines if (words := line.split())]
+    lines = [(language, words) for language, line in lines if (words := words_of(line))]
     languages = sorted({x[0] for x in lines})
     if not languages:
         return None
@@ -171,7 +185,12 @@ class Labeller:
 
     def shares(self, texts: list[str]) -> np.ndarray:
         """Each text's expected share of words in each language."""
-        lines = [(k, words) for k, text in enumerate(texts) for line in text.split("\n") if (words := line.split())]
+        lines = [(k, found) for k, text in enumerate(texts) for line in text.split("\n") if (found := words_of(line))]
+        beside = []  # (line, words before its part, words of the part)
+        if any(len(x) > _PART for _, x in lines):
+            cut = [(k, x, low) for k, x in lines for low in range(0, len(x), _PART)]
+            lines = [(k, x[max(0, low - _BESIDE):low + _PART + _BESIDE]) for k, x, low in cut]
+            beside = [(n, min(low, _BESIDE), min(_PART, len(x) - low)) for n, (_, x, low) in enumerate(cut) if len(x) > _PART]
         out = np.zeros((len(texts), len(self.model.languages)))
         if not lines:
             return out
@@ -179,7 +198,11 @@ class Labeller:
         scores = self._scores([w for _, x in lines for w in x])
         guess, _ = posteriors(scores, sizes, self.model.moves.astype(np.float32))
         guess = guess * scores.any(axis=1)[:, None]
-        np.add.at(out, [k for k, _ in lines], np.add.reduceat(guess, np.cumsum(sizes) - sizes, axis=0))
+        starts = np.cumsum(sizes) - sizes
+        for n, before, own in beside:
+            guess[starts[n]:starts[n] + before] = 0
+            guess[starts[n] + before + own:starts[n] + sizes[n]] = 0
+        np.add.at(out, [k for k, _ in lines], np.add.reduceat(guess, starts, axis=0))
         total = out.sum(axis=1, keepdims=True)
         return np.divide(out, total, out=np.full_like(out, 1 / out.shape[1]), where=total > 0)
 

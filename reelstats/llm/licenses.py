@@ -35,8 +35,13 @@ NOTICES = {
 }
 # Starts of licence identifiers that allow use with few conditions.
 PERMISSIVE = ("mit", "apache-2", "bsd", "isc", "cc0", "cc-by-4", "cc-by-3", "unlicense", "zlib")
+# Families of licence identifiers: an identifier is one of these, alone or before "-".
+FAMILIES = {"0bsd", "afl", "agpl", "apache", "artistic", "blueoak", "bsd", "bsl", "cc", "cc0", "cddl", "cecill", "cpl", "ecl", "epl", "eupl", "gfdl", "gpl",
+            "isc", "lgpl", "mit", "mpl", "ms", "ncsa", "odbl", "ofl", "openssl", "osl", "php", "postgresql", "python", "unlicense", "vim", "wtfpl", "zlib", "zpl"}
+# Identifiers of licences that notices give another label.
+SAME = {"apache-2.0": "apache-2"}
 _TAG = "spdx license identifier"
-_EXPRESSION = re.compile(r"spdx-license-identifier\s*:\s*([^\n]*)", re.IGNORECASE)
+_EXPRESSION = re.compile(r"spdx-license-identifier[^\S\n]*:([^\n]*)", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 # Letters in lower case, digits and bytes beyond ASCII stay; all else is a space.
@@ -47,7 +52,7 @@ _RESULT = ("doc_id long, n_words long, n_base long, first_word long, last_word l
 
 def evaluate(expression: str) -> tuple[set[str], bool] | None:
     """(licences named, whether the terms are permissive) of an expression; None
-    if it is not well formed. ``and`` needs both sides to be permissive, ``or`` one;
+    if it is not well formed or names something that is no licence. ``and`` needs both sides to be permissive, ``or`` one;
     ``with`` adds an exception to the licence before it, and binds strongest."""
     values: list[tuple[set[str], bool]] = []
     waiting: list[str] = []
@@ -72,7 +77,9 @@ def evaluate(expression: str) -> tuple[set[str], bool] | None:
             if token == "(":
                 waiting.append(token)
             else:
-                values.append(({token}, token.startswith(PERMISSIVE)))
+                if token.split("-")[0].rstrip("+") not in FAMILIES and waiting[-1:] != ["with"]:
+                    return None
+                values.append(({SAME.get(token, token)}, token.startswith(PERMISSIVE)))
                 operand = False
             continue
         if operand:
@@ -118,13 +125,14 @@ def scan(text: str | None, finder: ahocorasick.Automaton) -> tuple:
         free.append(label.startswith(PERMISSIVE))
         if given:
             base.add(label)
-            places.append(line.count(" ", 0, end - len(phrase)) - 1)
+            places.append(end - len(phrase))
     for expression in _EXPRESSION.findall(text) if tagged else ():
         if found := evaluate(expression):
             labels |= found[0]
             free.append(found[1])
             misses *= 0.05
-    return (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),
+    first, last = (line.count(" ", 0, f(places)) - 1 if places else None for f in (min, max))
+    return (len(words), len(places), first, last, ",".join(sorted(base)),
             ",".join(sorted(labels)), 1 - misses, all(free) if free else None)
 
 

@@ -19,10 +19,11 @@ from reelstats.sources.stages import materialize
 # Coordinates a band, and the chance that a pair at the threshold shares no band.
 BAND_ROWS = 5
 MISSED = 1e-7
-# Texts of a bucket that all its other texts are compared with in the first
-# round, and how many times as many it is in each round after it.
+# Texts of a bucket that all its other texts are compared with first.
 HUBS = 4
-GROWTH = 4
+# Texts of a block, and shingles that are looked at together when blocks are compared.
+TEXTS = 400
+_COLUMNS = 1 << 13
 _BLOCK = 1 << 15
 
 
@@ -130,25 +131,74 @@ def _grouped(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame
 def _linked(texts: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """(node, component) of the texts that have a link.
 
-    Each round compares the most central texts of a bucket, its hubs, with all
-    others that are not in their component, and takes the hubs out. A bucket is
-    done when the texts left in it are in one component."""
-    members, hubs = _members(texts), HUBS
-    pairs = _candidates(members, hubs)
+    First the most central texts of a bucket, its hubs, are compared with all others.
+    That joins groups of copies in linear work. What is left of buckets with texts of
+    several components is then compared block by block."""
+    members = _members(texts)
+    pairs = _candidates(members, HUBS)
     sets = _sets(pairs, texts, docs, shingle_words)
-    compared = pairs
     found = materialize(connected_components(_confirmed(pairs, sets, min_percent)), "components")
+    links = materialize(_block_links(_unsettled(members, HUBS, found), sets, min_percent), "block-links")
+    if links.isEmpty():
+        return found
+    known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return materialize(connected_components(links.unionByName(known)), "components")
+
+
+def block_components(names: list[np.ndarray], groups: np.ndarray, min_percent: int) -> np.ndarray:
+    """For each of a block's shingle sets the place of the first one that links lead to.
+    Sets of one group count as linked already, and are not compared."""
+    sizes = np.array([len(x) for x in names])
+    low, high = np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes)
+    alike = groups[:, None] == groups
+    open_pairs = ~alike & (100 * low >= min_percent * high)
+    use = np.flatnonzero(open_pairs.any(axis=1))
+    if len(use):
+        owner = np.repeat(np.arange(len(use)), sizes[use])
+        _, column, count = np.unique(np.concatenate([names[k] for k in use]), return_inverse=True, return_counts=True)
+        shared = count > 1
+        column, owner = (np.cumsum(shared) - 1)[column[shared[column]]], owner[shared[column]]
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        common = np.zeros((len(use), len(use)), np.float32)
+        for start in range(0, int(shared.sum()), _COLUMNS):
+            some = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+            has = np.zeros((len(use), _COLUMNS), np.float32)
+            has[owner[some], column[some] - start] = 1
+            common += has @ has.T
+        linked = common * (100 + min_percent) >= np.add.outer(sizes[use], sizes[use]) * min_percent
+        alike[np.ix_(use, use)] |= linked & open_pairs[np.ix_(use, use)]
+    first = np.arange(len(names))
     while True:
-        members = _unsettled(members, hubs, found)
-        if members.isEmpty():
-            return found
-        hubs *= GROWTH
-        pairs = materialize(_candidates(members, hubs).join(compared, ["a", "b"], "left_anti"), "pairs")
-        compared = compared.unionByName(pairs)
-        links = materialize(_confirmed(pairs, sets, min_percent), "confirmed")
-        if not links.isEmpty():
-            known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            found = materialize(connected_components(links.unionByName(known)), "components")
+        lower = np.where(alike, first, len(first)).min(axis=1)
+        if (lower == first).all():
+            return first
+        first = lower
+
+
+def _block_links(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """(a, b): links that join the texts of ``members`` as all links between texts of a
+    bucket would.
+
+    Texts that are alike share many buckets. A bucket goes by its most central text, so
+    these buckets are one group, and two texts are compared once for each such text. A
+    large group is cut into blocks, and each two blocks are one piece of work."""
+    central = members.groupBy("bucket").agg(F.min(F.struct(-F.col("weight"), "node")).alias("first"))
+    groups = materialize(members.join(central, "bucket").select(F.col("first.node").alias("group"), "node", "component").distinct(), "groups")
+    blocks = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / TEXTS).alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), "blocks").alias("block")
+    parts = (groups.join(blocks, "group").select("group", "node", "component", "blocks", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .where("block != other OR blocks = 1")
+             .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "component"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        names = [np.asarray(x, np.int64) for x in rows["names"]]
+        first = block_components(names, rows["component"].to_numpy(), min_percent)
+        node, moved = rows["node"].to_numpy(), first != np.arange(len(first))
+        return pd.DataFrame({"a": node[first[moved]], "b": node[moved]})
+
+    return parts.join(sets, "node").groupBy("group", "low", "high").applyInPandas(compare, "a long, b long").distinct()
 
 
 def _members(texts: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from reelstats.llm.components import connected_components
-from reelstats.llm.near_copies import drop_near_duplicates, near_duplicates
+from reelstats.llm.near_copies import block_components, drop_near_duplicates, near_duplicates
 from reelstats.llm.repeats import removal_report, remove_repeats
 from tests.llm.conftest import sentence
 
@@ -104,3 +105,19 @@ def test_shared_passage_is_cut_and_the_rest_stays(documents):
     assert before.keys() == after.keys() and after[0] == before[0] and after[4] == before[4]
     assert 0 < len(after[11]["text"]) < len(before[11]["text"])
     assert after[11]["n_chars"] == len(after[11]["text"])
+
+
+def test_blocks_find_all_links():
+    """Sets that differ a little, some joined already; a chain of links is one component."""
+    picks = random.Random(8)
+    base = picks.sample(range(10 ** 9), 400)
+    sets = []
+    for k in range(60):
+        part = set(base[:100 + 5 * k]) if k % 2 else set(picks.sample(base, 330))
+        sets.append(np.array(sorted(part), np.int64))
+    known = np.arange(60)
+    known[7] = known[31] = 7
+    want = groups({k: set(x.tolist()) for k, x in enumerate(sets)}, 85)
+    low, high = sorted((want[7], want[31]))
+    want = {k: low if v == high else v for k, v in want.items()}
+    assert dict(enumerate(block_components(sets, known, 85).tolist())) == want and 1 < len(set(want.values())) < 60

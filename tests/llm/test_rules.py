@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstats.llm import language, line_rules
-from reelstats.llm.licenses import PHRASES, evaluate, scan_licenses
+from reelstats.llm.licenses import NOTICES, PHRASES, automaton, evaluate, scan, scan_licenses
 from reelstats.llm.sharding import assign_shards, difference
 from reelstats.llm.vector_search import nearest
 from tests.llm.conftest import SCHEMA, sentence
@@ -153,3 +155,33 @@ def test_nearest_vectors(spark):
         best = sorted((-int(made[q] @ made[k] * 4096), k) for k in made if k != q)[:7]
         truth |= {(q, n + 1, k, -s) for n, (s, k) in enumerate(best)}
     assert {tuple(x) for x in found} == truth
+
+
+def test_long_lines_and_writing_without_spaces():
+    """Made up: two languages, one of them written without spaces."""
+    picks = random.Random(2)
+    spaced = lambda n: " ".join("".join(picks.choices("abcdefg", k=5)) for _ in range(n))
+    joined = lambda n: "".join(picks.choices("日本語中文字符号", k=n))
+    model = language.train([("a", spaced(20)) for _ in range(40)] + [("b", joined(80)) for _ in range(40)])
+    tool = language.Labeller(model)
+    a, b = model.languages.index("a"), model.languages.index("b")
+    far = tool.shares(["abc" * 20 + joined(400)])[0]
+    assert far[b] > 0.7  # what stands late in a long word counts
+    line = spaced(5000) + " " + " ".join(joined(4) for _ in range(5000))
+    whole = language.posteriors(tool._scores(line.split()), np.array([10_000]), model.moves.astype(np.float32))[0].mean(axis=0)
+    assert np.allclose(tool.shares([line])[0], whole, atol=1e-4) and abs(whole[a] - 0.5) < 0.01
+    start = time.time()
+    tool.shares([spaced(1000) + " " + " ".join(["abcde"] * 400_000)])
+    assert time.time() - start < 10
+
+
+def test_only_known_licences_are_named(spark):
+    """Made up: tags without a licence, and a text with very many notices."""
+    texts = ["SPDX-License-Identifier: see LICENSE file", "SPDX-License-Identifier:\nnothing here", "SPDX-License-Identifier: Apache-2.0\nApache License, Version 2",
+             "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0"]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [x["labels"] for x in found] == ["", "", "apache-2", "gpl-2.0-only"]
+    finder = automaton(PHRASES, NOTICES)
+    start = time.time()
+    many = scan("under the mit license " * 40_000, finder)
+    assert many[:4] == (160_000, 40_000, 0, 159_996) and time.time() - start < 1
