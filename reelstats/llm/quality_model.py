@@ -232,16 +232,20 @@ def train(texts: list[tuple[str, int]]) -> QualityModel | None:
     return model
 
 
-def training_texts(labelled: DataFrame) -> list[tuple[str, int]]:
-    """About ``DOCUMENTS`` of the rows (text, quality) of each quality by a hash of the
-    text, of up to ``MAX_CHARS`` characters each. Other values than 0 and 1 are left out."""
-    rows = labelled.where(f"quality IN (0, 1) AND length(text) BETWEEN 1 AND {MAX_CHARS}").select("text", F.col("quality").cast("int").alias("quality"))
+def training_texts(docs: DataFrame, labels: DataFrame) -> list[tuple[str, int]]:
+    """(text, quality) of about ``DOCUMENTS`` of the ``labels`` (doc_id, quality) of each
+    quality, by a hash of the id. Other values than 0 and 1, and texts that are empty or
+    have over ``MAX_CHARS`` characters, are left out. The sample is drawn before texts are
+    looked up, so texts are not moved."""
+    rows = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("quality"))
     counts = {x["quality"]: x["count"] for x in rows.groupBy("quality").count().collect()}
     if not counts:
         return []
     shares = F.create_map(*[F.lit(y) for k, n in counts.items() for y in (k, DOCUMENTS / n)])
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    return [(x["text"], x["quality"]) for x in rows.where(place < shares[F.col("quality")]).orderBy(F.xxhash64("text"), "text", "quality").collect()]
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    sample = rows.where(place < shares[F.col("quality")])
+    found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where(f"length(text) BETWEEN 1 AND {MAX_CHARS}")
+    return [(x["text"], x["quality"]) for x in found.orderBy("doc_id", "text", "quality").collect()]
 
 
 def with_quality(docs: DataFrame, model: QualityModel | None, name: str = "quality_score") -> DataFrame:

@@ -89,12 +89,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality. A third of the documents, by
     checksum of their ids, is held out of training."""
-    docs = _documents(spark, data_dir).select(
-        "doc_id", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1).alias("held_out"), "text")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
-    model = quality_model.train(quality_model.training_texts(docs.where("NOT held_out").join(labels, "doc_id")))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    docs = _documents(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    model = quality_model.train(quality_model.training_texts(docs, labels))
     return quality_model.with_quality(docs, model, "score").select(
-        "doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ and joined in a tree.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
@@ -19,12 +20,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from reelstats.llm.encoding import encoder, tokenizer_text
+from reelstats.llm.encoding import tokenizer_text
 from reelstats.operators.common import broadcast_if_small
 from reelstats.sources.stages import materialize
 
@@ -34,9 +36,8 @@ FAN = 16
 # Neither tokenizer joins what stands on both sides of a space or line feed that
 # follows a visible character.
 _BORDER = re.compile(rb"(?<=[!-~])[ \n]")
-# Words whose pieces a worker remembers, and the longest of them.
-_REMEMBERED = 600_000
-_LONGEST = 40
+# How byte-level tokenizers part a text before they merge.
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A token as one number: its end, which tokenizer it is of, its id.
 _ID_BITS = 21
 _PAIR = 1 << _ID_BITS
@@ -122,43 +123,32 @@ def join(left: Fragment, right: Fragment) -> Fragment:
 START = Fragment(_NONE, b"", 0, 0, 0, b"", _NONE, True)
 
 
-class PieceEncoder(dict):
-    """Stretch of text that no piece leaves -> bytes of its ids; short ones are
-    remembered."""
-    stretches = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-
-    def __init__(self, library: SentencePieceProcessor):
-        super().__init__()
-        self.library = library
-
-    def __missing__(self, text: str) -> bytes:
-        out = np.array(self.library.encode(text), "<i4").tobytes()
-        if len(text) <= _LONGEST:
-            if len(self) >= _REMEMBERED:
-                self.clear()
-            self[text] = out
-        return out
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join([self[x] for x in self.stretches.findall(text)]), "<i4").astype(np.int64)
+def byte_level_encoding(file: str) -> tuple[tiktoken.Encoding, dict[int, bytes]]:
+    """The encoding that a byte-level tokenizer file describes, for texts in which special
+    tokens are ordinary characters, and the bytes of its ids."""
+    model = json.loads(file)["model"]
+    merged = [model["vocab"]["".join(x.split(" ") if isinstance(x, str) else x)] for x in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("ids are not in the order of merges")
+    letters = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [x for x in range(256) if x not in letters]
+    byte = {chr(x): x for x in letters} | {chr(256 + k): x for k, x in enumerate(rest)}
+    used = {*merged, *(model["vocab"][x] for x in byte)}
+    spelled = {k: bytes(byte[c] for c in x) for x, k in model["vocab"].items() if k in used}
+    return tiktoken.Encoding("byte level", pat_str=_PATTERN, mergeable_ranks={x: k for k, x in spelled.items()}, special_tokens={}), spelled
 
 
 class Aligner:
     """Both tokenizers, and the bytes of their tokens."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        self.a = encoder(byte_level)
-        letters = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        rest = [x for x in range(256) if x not in letters]
-        byte = {chr(x): x for x in letters} | {chr(256 + k): x for k, x in enumerate(rest)}
-        vocabulary = self.a.tokenizer.get_vocab(with_added_tokens=False)
-        self.bytes_a = {k: bytes(byte[c] for c in x) for x, k in vocabulary.items() if all(c in byte for c in x)}
+        self.a, self.bytes_a = byte_level_encoding(byte_level)
         proto = model_format.ModelProto.FromString(pieces)
         kinds = model_format.ModelProto.SentencePiece
         if any(re.search("[^▁]▁|\n", x.piece) for x in proto.pieces):
             raise ValueError("a piece goes on past the end of a word")
         proto.normalizer_spec.add_dummy_prefix = False
-        self.b = PieceEncoder(SentencePieceProcessor(model_proto=proto.SerializeToString()))
+        self.b = SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.bytes_b = {k: bytes([int(x.piece[3:5], 16)]) if x.type == kinds.BYTE else x.piece.replace("▁", " ").encode()
                         for k, x in enumerate(proto.pieces)}
         self.sizes = [np.array([len(x.get(k, b"")) for k in range(max(x) + 1)]) for x in (self.bytes_a, self.bytes_b)]
@@ -166,7 +156,8 @@ class Aligner:
     def tokens(self, text: str) -> tuple[np.ndarray, bool]:
         """The tokens of both by their ends, and whether their bytes are the text's."""
         data = text.encode()
-        ids = np.frombuffer(self.a.encode(text), self.a.type).astype(np.int64), self.b.encode(text)
+        ids = (self.a.encode_to_numpy(text, allowed_special=set(), disallowed_special=()).astype(np.int64),
+               np.array(self.b.encode(text), np.int64))
         # The first tokenizer spells any text; the second writes spaces as a sign of its own.
         ends = [np.cumsum(size[k]) for size, k in zip(self.sizes, ids, strict=True)]
         same = all(len(x) and x[-1] == len(data) for x in ends) and "▁" not in text

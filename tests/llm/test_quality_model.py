@@ -72,7 +72,8 @@ def test_every_row_gets_a_score(request, model, name):
 
 def test_training_leaves_out_unusable_rows(spark):
     rows = [("fine text", 1), ("bad", 0), (None, 1), ("", 0), ("no label", None), ("other", 7), ("x" * (MAX_CHARS + 1), 1)]
-    assert sorted(training_texts(spark.createDataFrame(rows, "text string, quality int"))) == [("bad", 0), ("fine text", 1)]
+    table = spark.createDataFrame([(k, *x) for k, x in enumerate(rows)], "doc_id long, text string, quality int")
+    assert sorted(training_texts(table.drop("quality"), table.drop("text"))) == [("bad", 0), ("fine text", 1)]
     assert train([]) is None and train([(" ", 1)]) is None
 
 
