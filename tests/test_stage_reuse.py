@@ -49,3 +49,14 @@ def test_batches_add_up_and_repeats_change_nothing(spark, tmp_path):
     put_lines(spark, folder, "rating_lines", ["8::3::5::1100000200", "1::2::5::1100000300"])
     assert pairs() == first | {(8, 3), (1, 2)} == pairs()
     assert {x["movie_id"] for x in ingest.upsert_film_catalog(spark, folder).collect()} == {1, 2, 3}
+
+
+def test_catalog_source_survives_a_repeated_batch(spark, tmp_path):
+    """The same lines in a rewritten file, and a restated id, keep 'added' and 'changed'."""
+    folder = made_up_folder(spark, tmp_path)
+    rows = lambda: {tuple(x) for x in ingest.upsert_film_catalog(spark, folder).collect()}
+    put_lines(spark, folder, "film_lines", ["2::Two (2000)::Comedy", "1::One (1998)::War"])
+    first = rows()
+    assert first == {(2, "Two (2000)", "Comedy", "added"), (1, "One (1998)", "War", "changed")}
+    put_lines(spark, folder, "film_lines", ["2::Two (2000)::Comedy", "1::One (1998)::War"])
+    assert rows() == first

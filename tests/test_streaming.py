@@ -115,3 +115,17 @@ def test_feed_stream_matches_batch_parse_after_restart(spark):
     _assert_same(got, want, ["line_no"])
     again = jobs.ingest_rating_feed(spark, source, out)
     assert again.count() == len(LINES)
+
+
+def test_catalog_stream_gives_one_catalog_for_any_order(spark):
+    """Made-up lines: later ones land first, one file lands twice, one line is bad."""
+    films = spark.createDataFrame(FILMS, FILMS_SCHEMA)
+    lines = [(1, "1::Alpha (2001)::War"), (2, "3::Gamma (2002)::War"), (3, "no fields"), (4, "1::Alpha (2003)::Drama"), (5, "3::Gamma (2004)::Crime")]
+    want = {(1, "Alpha (2003)", "Drama", "changed"), (2, "Beta (1999)", "Comedy|Drama", "kept"), (3, "Gamma (2004)", "Crime", "added")}
+    for order in ([4, 3], [2, 0], [1], [4, 3, 2]), ([0, 1, 2, 3, 4],):
+        source, out = (tempfile.mkdtemp(prefix=f"stream-{x}-", dir="/tmp") for x in ("src", "out"))
+        for part in order:
+            _land(spark.createDataFrame([lines[k] for k in part], LINES_SCHEMA), source)
+            found = jobs.catalog_upsert_stream(spark, source, films, out)
+        assert {tuple(x) for x in found.collect()} == want
+        assert [x["line_no"] for x in jobs.BatchTable(spark, f"{out}/quarantine", jobs.QUARANTINE_SCHEMA).read().collect()] == [3]
