@@ -9,7 +9,6 @@ checkpoint folder and return the stored result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelstats.operators import cleaning, features, profiles, stats
 from reelstats.plans.base import Inputs
