@@ -106,12 +106,22 @@ class WordFeatures:
     def slope(self, by_word: np.ndarray) -> np.ndarray:
         return np.stack([np.bincount(self.bucket, column[self.owner] * self.share, _BUCKETS) for column in by_word.T], axis=1)
 
+    def learned(self, used: np.ndarray) -> np.ndarray:
+        """The estimated share of each word's features that occurred in training, given
+        the buckets ``used`` there; not a number for words without letters. Features that
+        did not occur can fall into used buckets, so a single word's estimate may lie
+        below 0; a text's mean is close."""
+        taken = min(used.mean(), 0.99)
+        share = np.bincount(self.owner, (used[self.bucket] - taken) / (1 - taken) * self.share / 8, self.words)
+        return np.where(np.bincount(self.owner, minlength=self.words) > 0, share, np.nan)
+
 
 @dataclass
 class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     moves: np.ndarray
+    used: np.ndarray  # buckets that features of the training lines fall into
 
 
 def train(lines: list[tuple[str, str]], passes: int = PASSES) -> LanguageModel | None:
@@ -140,7 +150,7 @@ def train(lines: list[tuple[str, str]], passes: int = PASSES) -> LanguageModel |
         for values, change, sums in ((weights, found.slope(by_word) - 0.1 * weights, memory[0]), (moves, seen - pairs - 0.1 * moves, memory[1])):
             sums += change ** 2
             values += 0.3 * change / np.sqrt(sums + 1e-6)
-    return LanguageModel(languages, weights.astype(np.float32), moves)
+    return LanguageModel(languages, weights.astype(np.float32), moves, np.bincount(found.bucket, minlength=_BUCKETS) > 0)
 
 
 def _sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
@@ -173,38 +183,53 @@ class Labeller:
         self.model = model
         self.known: dict[str, int] = {}
         self.scores = np.empty((0, len(model.languages)), np.float32)
+        self.learned = np.empty(0, np.float32)
 
-    def _scores(self, words: list[str]) -> np.ndarray:
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where each word's values stand in ``scores`` and ``learned``."""
         if len(self.known) > _REMEMBERED:
-            self.known, self.scores = {}, self.scores[:0]
+            self.known, self.scores, self.learned = {}, self.scores[:0], self.learned[:0]
         new = [w for w in dict.fromkeys(words) if w not in self.known]
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.scores = np.concatenate([self.scores, WordFeatures(new).scores(self.model.weights).astype(np.float32)])
-        return self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
+            found = WordFeatures(new)
+            self.scores = np.concatenate([self.scores, found.scores(self.model.weights).astype(np.float32)])
+            self.learned = np.concatenate([self.learned, found.learned(self.model.used).astype(np.float32)])
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def _scores(self, words: list[str]) -> np.ndarray:
+        return self.scores[self._places(words)]
 
     def shares(self, texts: list[str]) -> np.ndarray:
         """Each text's expected share of words in each language."""
+        return self.label(texts)[0]
+
+    def label(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's expected share of words in each language, and the mean share of
+        learned features of its words."""
         lines = [(k, found) for k, text in enumerate(texts) for line in text.split("\n") if (found := words_of(line))]
         beside = []  # (line, words before its part, words of the part)
         if any(len(x) > _PART for _, x in lines):
             cut = [(k, x, low) for k, x in lines for low in range(0, len(x), _PART)]
             lines = [(k, x[max(0, low - _BESIDE):low + _PART + _BESIDE]) for k, x, low in cut]
             beside = [(n, min(low, _BESIDE), min(_PART, len(x) - low)) for n, (_, x, low) in enumerate(cut) if len(x) > _PART]
-        out = np.zeros((len(texts), len(self.model.languages)))
+        count = len(self.model.languages)
+        out = np.zeros((len(texts), count + 2))
         if not lines:
-            return out
+            return out[:, :count], out[:, -1]
         sizes = np.array([len(x) for _, x in lines])
-        scores = self._scores([w for _, x in lines for w in x])
+        places = self._places([w for _, x in lines for w in x])
+        scores, learned = self.scores[places], self.learned[places]
         guess, _ = posteriors(scores, sizes, self.model.moves.astype(np.float32))
-        guess = guess * scores.any(axis=1)[:, None]
+        guess = np.column_stack([guess * scores.any(axis=1)[:, None], np.nan_to_num(learned), ~np.isnan(learned)])
         starts = np.cumsum(sizes) - sizes
         for n, before, own in beside:
             guess[starts[n]:starts[n] + before] = 0
             guess[starts[n] + before + own:starts[n] + sizes[n]] = 0
         np.add.at(out, [k for k, _ in lines], np.add.reduceat(guess, starts, axis=0))
-        total = out.sum(axis=1, keepdims=True)
-        return np.divide(out, total, out=np.full_like(out, 1 / out.shape[1]), where=total > 0)
+        total = out[:, :count].sum(axis=1, keepdims=True)
+        shares = np.divide(out[:, :count], total, out=np.full((len(out), count), 1 / count), where=total > 0)
+        return shares, out[:, -2] / np.maximum(out[:, -1], 1)
 
 
 def _has_letter(text: str | None) -> bool:
@@ -212,27 +237,29 @@ def _has_letter(text: str | None) -> bool:
 
 
 def with_language(docs: DataFrame, model: LanguageModel | None, name: str = "language") -> DataFrame:
-    """``docs`` with a column ``name``: (lang, score), the language of most words
-    of the whole text and its share. Texts that are null or have no letter, and all
-    texts if there is no model, get ``und`` and 0."""
+    """``docs`` with a column ``name``: (lang, score, learned), the language of most
+    words of the whole text, its share, and how much of the words' affixes and letter
+    groups occurred in training. ``learned`` is near 1 for text in the learned languages
+    and near 0 for other scripts. Texts that are null or have no letter, and all texts if
+    there is no model, get ``und``, 0 and 0."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("struct<lang:string,score:double>")
+    @F.pandas_udf("struct<lang:string,score:double,learned:double>")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         labeller = Labeller(sent.value) if sent.value else None
         for batch in batches:
-            lang, score = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
+            lang, score, learned = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch)), np.zeros(len(batch))
             texts = [(k, x) for k, x in enumerate(batch) if labeller and _has_letter(x)]
             while texts:
                 size, count = 0, 0
                 while count < len(texts) and size < 6 * _TOGETHER:
                     size += len(texts[count][1])
                     count += 1
-                shares = labeller.shares([x for _, x in texts[:count]])
-                for (k, _), row in zip(texts[:count], shares, strict=True):
-                    lang[k], score[k] = labeller.model.languages[int(np.argmax(row))], row.max()
+                found = labeller.label([x for _, x in texts[:count]])
+                for (k, _), row, part in zip(texts[:count], *found, strict=True):
+                    lang[k], score[k], learned[k] = labeller.model.languages[int(np.argmax(row))], row.max(), min(max(part, 0), 1)
                 texts = texts[count:]
-            yield pd.DataFrame({"lang": lang, "score": score})
+            yield pd.DataFrame({"lang": lang, "score": score, "learned": learned})
 
     # A filter on the result would else label every text a second time.
     return docs.withColumn(name, label.asNondeterministic()("text"))

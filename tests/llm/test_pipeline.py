@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from tests.llm.conftest import SCHEMA, sentence
 
@@ -24,6 +26,20 @@ def test_run_packs_what_is_left(spark, tmp_path):
     assert {x["doc_id"] for row in found for x in row["documents"]} == set(range(20))
 
 
+def test_text_in_no_learned_language_goes(spark):
+    """Sentences of common words, one that switches between languages, and other scripts."""
+    words = {"en": "the house with which they would have thought through this".split(),
+             "de": "der Schlüssel und nicht durch eine Straße zwischen ich auch".split()}
+    made = lambda k, x: " ".join(random.Random(k).choices(words[x], k=30))
+    rows = [(k, made(k, x), x) for k in range(40) for x in words]
+    rows += [(100, made(100, "en") + " " + made(101, "de"), None), (101, "语言是人类最重要的交际工具 " * 5, None),
+             (102, "Η γλώσσα είναι ένα σύστημα επικοινωνίας " * 5, None), (103, "12 34 !", "en"), (104, None, None)]
+    docs = spark.createDataFrame([(k, text, lang, "host", 1, "", "", "") for k, text, lang in rows], SCHEMA)
+    left = corpus_pipeline.language_id(spark, docs, "").collect()
+    assert {x["doc_id"] for x in left} == {*range(40), 100} and len(left) == 81
+    assert all(x["lang"] in words for x in left)
+
+
 def test_run_on_an_empty_table(spark, no_documents, tmp_path):
     no_documents.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
