@@ -17,6 +17,7 @@ from reelstats.llm.rows import free_name
 from reelstats.sources.stages import materialize
 
 END_ID = 1
+LEARNED = 0.5
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,13 +26,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language; fill in ``lang`` where it is missing. All stay
-    if no document has both a text and a language to learn from."""
+    """Drop documents in none of the languages that the labelled documents teach; fill
+    in ``lang`` where it is missing. A document goes if less than ``LEARNED`` of its
+    words' affixes and letter groups occur in those languages, so text that switches
+    between them stays. All stay if no document has both a text and a language."""
     model = language.train(language.training_lines(docs))
     if model is None:
         return docs
     name = free_name(docs, "language")
-    return (language.with_language(docs, model, name).where(F.col(f"{name}.lang") != language.UNKNOWN)
+    return (language.with_language(docs, model, name).where(F.col(f"{name}.learned") >= LEARNED)
             .withColumn("lang", F.coalesce("lang", F.col(f"{name}.lang"))).select(*docs.columns))
 
 
