@@ -198,7 +198,8 @@ class Labeller:
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def _scores(self, words: list[str]) -> np.ndarray:
-        return self.scores[self._places(words)]
+        places = self._places(words)
+        return self.scores[places]
 
     def shares(self, texts: list[str]) -> np.ndarray:
         """Each text's expected share of words in each language."""
