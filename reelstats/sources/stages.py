@@ -69,6 +69,13 @@ class StageStore:
     def done(self, name: str) -> bool:
         return self._exists(f"{self.path(name)}/_SUCCESS")
 
+    def names(self, prefix: str) -> list[str]:
+        """The stages whose name starts with ``prefix``."""
+        root = self._Path(self.root)
+        if not self._fs.exists(root):
+            return []
+        return [x for s in self._fs.listStatus(root) if (x := s.getPath().getName()).startswith(prefix)]
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

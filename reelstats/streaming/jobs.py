@@ -14,7 +14,9 @@ written twice.
 Keyed results (current rating per pair, counts per user and day, per film
 and user) come from Spark's stateful streaming aggregation in update mode:
 each micro-batch emits the new totals of the keys it touched, and the keyed
-table is the latest emitted row per key (merge on read).
+table is the latest emitted row per key (merge on read). Every
+``MERGE_EVERY`` micro-batches these rows are merged into one table, so a
+read opens that table and the few batches since.
 """
 
 from __future__ import annotations
@@ -39,6 +41,9 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
+# Micro-batches after which a keyed table's rows are merged.
+MERGE_EVERY = 50
+
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session chose a provider."""
@@ -77,17 +82,51 @@ class BatchTable:
         return self.spark.read.schema(full).parquet(self.path)
 
     def _batch_names(self) -> list[str]:
-        path = self._store._Path(self.path)
-        if not self._store._fs.exists(path):
-            return []
-        return [s.getPath().getName() for s in self._store._fs.listStatus(path)
-                if s.getPath().getName().startswith("batch_id=")]
+        return self._store.names("batch_id=")
+
+
+class KeyedTable(BatchTable):
+    """A table of the latest row per key, written in update mode. Beside the folders of
+    the micro-batches, ``<path>-merged/through=N`` holds the latest rows of all batches up
+    to N. Both are committed by a rename, so a stop at any point loses nothing."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                 merge_every: int | None = None):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+        self.merge_every = merge_every or MERGE_EVERY
+        self._merged = StageStore(spark, f"{self.path}-merged")
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        super().append(df, batch_id)
+        if len(self._since(self._merged_through())) >= self.merge_every:
+            self._merged.write(f"through={batch_id:012d}", self._rows())
+
+    def read(self) -> DataFrame:
+        return self._rows().drop("batch_id")
+
+    def _merged_through(self) -> int:
+        """The last batch in the merged table; -1 if there is none."""
+        return max((int(x.split("=")[1]) for x in self._merged.names("through=")), default=-1)
+
+    def _since(self, batch_id: int) -> list[str]:
+        return [x for x in self._batch_names() if int(x.split("=")[1]) > batch_id]
+
+    def _rows(self) -> DataFrame:
+        through = self._merged_through()
+        full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        new = [f"{self.path}/{x}" for x in self._since(through)]
+        reader = self.spark.read.schema(full)
+        rows = reader.option("basePath", self.path).parquet(*new) if new else self.spark.createDataFrame([], full)
+        if through >= 0:
+            rows = rows.unionByName(self.spark.read.schema(full).parquet(self._merged.path(f"through={through:012d}")))
+        return latest_per_key(rows, self.keys)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of the largest batch_id per key (merge on read of a keyed
     table written in update mode)."""
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    values = [c for c in rows.columns if c not in keys]
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c)
                                                           for c in values])
@@ -199,7 +238,7 @@ def _keyed_stream(spark: SparkSession, source_dir: str, films: DataFrame, out_di
     columns first, then the aggregates."""
     use_rocksdb_state(spark)
     out = out_dir.rstrip("/")
-    table = BatchTable(spark, f"{out}/table", schema)
+    table = KeyedTable(spark, f"{out}/table", schema, schema.fieldNames()[:len(keys)])
     log = read_stream(spark, source_dir, RATINGS_SCHEMA, files_per_batch)
     totals = valid_log_stream(log, films).groupBy(*keys).agg(*aggs)
 
@@ -208,7 +247,7 @@ def _keyed_stream(spark: SparkSession, source_dir: str, films: DataFrame, out_di
 
     _run(totals, f"{out}/_checkpoint", handle, f"keyed-{fingerprint(out)}",
          output_mode="update")
-    return latest_per_key(table.read(), schema.fieldNames()[:len(keys)])
+    return table.read()
 
 
 CURRENT_SCHEMA = T.StructType([

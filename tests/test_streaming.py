@@ -7,6 +7,7 @@ import tempfile
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelstats.functions.calendar import utc_date
 from reelstats.operators import cleaning, feeds
@@ -95,6 +96,23 @@ def test_log_streams_match_batch_after_restart(spark):
     assert kept[(12, 2)] == 9      # equal time: larger rating id
 
 
+def test_keyed_table_is_the_same_before_and_after_merging(spark):
+    schema = "k long, v string"
+    batches = [[(1, "a"), (2, "a")], [(2, "b")], [(3, "c"), (1, None)], [], [(2, "e"), (4, "e")]]
+    tables = {every: jobs.KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-", dir="/tmp"), StructType.fromDDL(schema), ["k"], every)
+              for every in (2, 100)}
+    want = {}
+    assert tables[2].read().count() == 0
+    for batch_id, rows in enumerate(batches):
+        want |= dict(rows)
+        for table in tables.values():
+            for _ in range(2):  # a batch that is replayed after a stop
+                table.append(spark.createDataFrame(rows, schema), batch_id)
+            assert dict(map(tuple, table.read().collect())) == want
+    assert sorted(tables[2]._merged.names("through=")) == ["through=000000000001", "through=000000000003"]
+    assert len(tables[2].read().inputFiles()) < len(tables[100].read().inputFiles())
+
+
 # Made-up feed lines, good and malformed.
 LINES = [
     (1, "10::1::4.0::1000000000"), (2, "10::1::4.5"), (3, ""), (4, "x::1::4.0::1000000000"),
