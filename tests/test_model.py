@@ -73,6 +73,14 @@ def test_three_parts_hold_each_row_once(spark):
     assert parts == {"holdout": 200, "train": 1440, "test": 360}
 
 
+def test_splits_leave_rows_where_they_are(spark):
+    """Choosing rows compares each with the last chosen one; none is sorted or joined by id."""
+    rows = spark.range(3000).selectExpr("id AS rating_id", "id % 37 AS user_id", "id % 11 AS movie_id", "double(1 + id % 5) AS rating", "'x' AS note")
+    plan = split.stratified_split(rows, 0.3, seed=4)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "hashpartitioning" not in plan
+    assert split.with_parts(rows, seed=2).drop("part").exceptAll(rows).count() == 0
+
+
 def test_kmodes_finds_separate_groups(spark):
     rows = [("a", "b", "c")] * 20 + [("a", "b", "x")] * 3 + [("p", "q", "r")] * 15 + [("p", "y", "r")] * 2
     assigned, modes, _ = kmodes.fit(spark.createDataFrame(rows, "g1 string, g2 string, g3 string"), ["g1", "g2", "g3"], [1, 2], weighted=False)
