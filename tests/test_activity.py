@@ -1,11 +1,12 @@
-"""Running counts against plain Python."""
+"""Running counts and covariances against plain Python."""
 
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators import features
+from reelstats.operators import features, selection
 
 
 def test_activity_counts_match_plain_python_and_keep_columns(spark):
@@ -25,3 +26,9 @@ def test_activity_counts_match_plain_python_and_keep_columns(spark):
         assert r["user_reviews_day_accumulated"] == sum(x["epoch_s"] // day < r["epoch_s"] // day for x in user)
         assert r["movie_reviews_year_month"] == sum(month(x) == month(r) for x in film)
         assert r["movie_reviews_day_accumulated"] == sum(month(x) < month(r) for x in film)
+
+
+def test_covariances_of_far_off_values(spark):
+    values = np.random.default_rng(3).normal(1e6, 1, (500, 3))
+    df = spark.createDataFrame(values.tolist(), "a double, b double, c double").repartition(3)
+    assert selection.covariances(df, ["a", "b", "c"]) == pytest.approx(np.cov(values.T, bias=True), rel=1e-6, abs=1e-9)
