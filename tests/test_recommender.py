@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators import factors, stats
+from reelstats.operators import factors, similarity, stats
 from reelstats.operators.backtest import yearly_backtest
 from reelstats.operators.similarity import deviations, pair_products, similar_films
 from reelstats.plans.recommender import genre_affinity
@@ -51,6 +51,23 @@ def test_similarity_is_the_same_from_both_films(spark):
     assert similar_films(spark.createDataFrame([], RATED)).count() == 0
 
 
+def test_first_films_are_the_same_for_any_blocks(spark):
+    df = spark.createDataFrame(ratings(5), RATED)
+    every = sorted(tuple(x) for x in similar_films(df, n=100).collect())
+    want = [x for x in every if x[1] <= 3]
+    assert len(want) > 60 and len(every) > len(want)
+    for block, group_rows in ((4, 10 ** 6), (4, 20), (64, 10 ** 6)):
+        got = sorted(tuple(x) for x in similar_films(df, 3, block, group_rows).collect())
+        assert got == want
+
+
+def test_a_task_sends_only_the_first_pairs_of_each_film(spark):
+    df = deviations(spark.createDataFrame(ratings(6, users=60, films=120), RATED))
+    films = df.groupBy("movie_id").agg(F.sum(F.col("d") * F.col("d")).alias("norm")).where("norm > 0")
+    sent = similarity._block_pairs(df, films, 64, 10 ** 6, 3).groupBy("a").count().collect()
+    assert len(sent) > 100 and max(x["count"] for x in sent) <= 2 * 3
+
+
 def test_later_years_never_change_a_result(spark):
     picks = random.Random(3)
     year = lambda: 1996 + picks.randrange(6)
