@@ -40,11 +40,14 @@ class PieceTransducer(dict):
         self.ranks = {x.piece: -x.score for x in proto.pieces if x.type == kinds.NORMAL}
         self.bytes = {int(x.piece[3:5], 16): k for k, x in enumerate(proto.pieces) if x.type == kinds.BYTE}
         self.unknown = next(k for k, x in enumerate(proto.pieces) if x.type == kinds.UNKNOWN)
-        self.longest = max(map(len, self.ids))
+        self.codes = {x: k.to_bytes(4, "little") for x, k in self.ids.items()}
+        self.beginnings = {x[:k] for x in self.ids for k in range(1, len(x) + 1)}
         self.output = {k: x.piece.replace(SPACE, " ").encode() if x.type == kinds.NORMAL else b"" for k, x in enumerate(proto.pieces)}
         self.output |= {k: bytes([x]) for x, k in self.bytes.items()} | {self.unknown: " ⁇ ".encode()}
         self.merges: dict[str, list[tuple[float, str, str]] | None] = {}
         self.arcs: dict[tuple[str, str], float] = {}
+        self.steps: dict[str, tuple[str, str]] = {}
+        self.shorter: dict[str, str] = {}
         apart = not any(re.search(f"[^{SPACE}]{SPACE}|\n", x) for x in self.ids)
         self.chunks = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if apart else "(?s).+")
 
@@ -96,32 +99,51 @@ class PieceTransducer(dict):
                 first = after[j][1]
                 j += 1
 
+    def _shorter(self, piece: str) -> str:
+        """The longest piece that ``piece`` ends with, apart from itself; a single
+        character always counts. Empty if there is none."""
+        if piece not in self.shorter:
+            ends = (piece[k:] for k in range(1, len(piece)))
+            self.shorter[piece] = next((x for x in ends if len(x) == 1 or x in self.ids and self._merged(x) is not None), "")
+        return self.shorter[piece]
+
+    def _step(self, text: str) -> tuple[str, str]:
+        """The longest end of ``text`` that some piece begins with, and the longest piece
+        that ``text`` ends with."""
+        state = next((text[k:] for k in range(len(text)) if text[k:] in self.beginnings), "")
+        found = state, state if state in self.ids and self._merged(state) is not None else self._shorter(state) or text[-1]
+        if len(self.steps) >= _REMEMBERED:
+            self.steps.clear()
+        self.steps[text] = found
+        return found
+
     def shortest_path(self, chunk: str) -> list[str]:
-        """The pieces of a normalised text."""
-        ends: list[str | None] = [None]
-        for end in range(1, len(chunk) + 1):
-            found = None
-            for begin in range(max(0, end - self.longest), end):
-                piece = chunk[begin:end]
-                known = piece in self.ids and self._merged(piece) is not None or end - begin == 1
-                if known and (not begin or ends[begin] is not None and self.weight(ends[begin], piece) == 0):
-                    found = piece
-                    break
-            ends.append(found)
+        """The pieces of a normalised text. At each position, the pieces that end there are
+        tried, longest first."""
+        steps, arcs, shorter = self.steps, self.arcs, self.shorter
+        state, ends = "", [""]
+        for end, character in enumerate(chunk, 1):
+            state, piece = steps.get(state + character) or self._step(state + character)
+            while piece and len(piece) < end:
+                before = ends[-len(piece)]
+                if before:
+                    weight = arcs.get((before, piece))
+                    if (self.weight(before, piece) if weight is None else weight) == 0:
+                        break
+                piece = shorter[piece] if piece in shorter else self._shorter(piece)
+            ends.append(piece)
         out, at = [], len(chunk)
         while at:
             out.append(ends[at])
             at -= len(ends[at])
         return out[::-1]
 
+    def _fallback(self, piece: str) -> bytes:
+        """Ids of a character without a piece."""
+        return np.array([self.bytes[x] for x in piece.encode()] if self.bytes else [self.unknown], "<i4").tobytes()
+
     def __missing__(self, chunk: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.shortest_path(chunk):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids += [self.bytes[x] for x in piece.encode()] if self.bytes else [self.unknown]
-        out = np.array(ids, "<i4").tobytes()
+        out = b"".join([self.codes.get(x) or self._fallback(x) for x in self.shortest_path(chunk)])
         if len(chunk) <= _LONGEST:
             if len(self) >= _REMEMBERED:
                 self.clear()
