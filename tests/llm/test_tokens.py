@@ -10,7 +10,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from reelstats.llm.packing import Plan, cut_pieces, pack, with_offsets
-from reelstats.llm.piece_transducer import encode_pieces
+from reelstats.llm.piece_transducer import PieceTransducer, encode_pieces
 from reelstats.llm.token_files import read_token_files, write_token_files
 
 
@@ -88,3 +88,12 @@ def test_pieces_match_the_library(request, piece_model, name):
         ids = library.encode(x["text"] or "")
         truth[x["doc_id"], tuple(ids), library.decode(ids), len(ids)] += 1
     assert found == truth
+
+
+def test_a_known_path_looks_up_no_merges(piece_model, monkeypatch):
+    with open(piece_model, "rb") as file:
+        pieces = PieceTransducer(file.read())
+    path = pieces.shortest_path("▁unbelievable")
+    assert "".join(path) == "▁unbelievable" and len(path) > 1
+    monkeypatch.setattr(pieces, "_merged", None)
+    assert pieces.shortest_path("▁unbelievable") == path
