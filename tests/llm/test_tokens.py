@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from reelstats.llm.encoding import Encoder
 from reelstats.llm.packing import Plan, cut_pieces, pack, with_offsets
 from reelstats.llm.piece_transducer import PieceTransducer, encode_pieces
 from reelstats.llm.token_files import read_token_files, write_token_files
@@ -25,6 +26,19 @@ def numbers(data) -> tuple[int, ...]:
     return tuple(np.frombuffer(data, "<u4").tolist())
 
 
+def test_new_words_go_straight_to_the_merges(tokenizer, monkeypatch):
+    with open(tokenizer, encoding="utf-8") as file:
+        tokens = Encoder(file.read())
+    whole = tokens.tokenizer
+    texts = ["Unseen words, naïve\nones... (don't) it's' x''s a.'s \n  b\t\u00a0c\r\nd1 2e <|endoftext|>", "été×÷ẞß ǅ ɐʰ\n\nǈx!?\n", " \n a", ""]
+    for text in texts:
+        assert np.frombuffer(tokens.encode(text), tokens.type).tolist() == whole.encode(text, add_special_tokens=False).ids
+    truth = whole.encode("\nanother strange würde, word***", add_special_tokens=False).ids
+    monkeypatch.setattr(tokens, "tokenizer", None)
+    tokens["\n"], tokens[","], tokens["***"] = [np.array(whole.encode(x).ids, tokens.type).tobytes() for x in ("\n", ",", "***")]
+    assert np.frombuffer(tokens.encode("\nanother strange würde, word***"), tokens.type).tolist() == truth
+
+
 @pytest.mark.parametrize("name", ["documents", "odd_documents", "no_documents"])
 def test_token_files_give_back_all_ids_in_order(request, spark, tmp_path, tokenizer, name):
     docs = request.getfixturevalue(name)
