@@ -137,12 +137,13 @@ FEATURE_COLUMNS = ["rating_id", "user_id", "movie_id", "rating", "film_age", "ge
                    "movie_reviews_year_month", "movie_reviews_day_accumulated"]
 
 
-def build_feature_table(counted: DataFrame, films: DataFrame, clusters: DataFrame,
+def build_feature_table(rated: DataFrame, films: DataFrame, clusters: DataFrame,
                         id_col: str = "rating_id") -> DataFrame:
     """Clean rows with cluster, user type and batch running counts, without
-    genre levels and the finest calendar parts. ``counted`` has the counts of
-    ``features.with_activity``; its part and source_id, if any, are kept."""
-    flags = features.early_reviewer_flag(features.described(counted, films)).select("user_id", "user_type")
+    genre levels and the finest calendar parts. Part and source_id of ``rated``,
+    if any, are kept. User types need no counts, so the counted rows are read once."""
+    flags = features.early_reviewer_flag(features.described(rated, films)).select("user_id", "user_type")
+    counted = features.with_activity(rated, id_col)
     typed = features.described(split_join(counted, flags, "user_id"), films)
     return cluster_labels(typed, clusters).select(
         id_col, "user_id", "movie_id", "rating", "ts", "name", "release_year",
@@ -150,7 +151,7 @@ def build_feature_table(counted: DataFrame, films: DataFrame, clusters: DataFram
         "user_reviews", "movie_reviews", "genre_cluster", "user_type",
         "user_reviews_day", "user_reviews_day_accumulated",
         "movie_reviews_year_month", "movie_reviews_day_accumulated",
-        *[c for c in ("part", "source_id") if c in counted.columns])
+        *[c for c in ("part", "source_id") if c in rated.columns])
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +161,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = genre_kmodes_fit(spark, data_dir)
     store = StageStore.for_run(spark, "feature_table", data_dir)
     stored = store.write("feature_table", lambda: build_feature_table(
-        materialize(features.with_activity(inp.stored_rated.drop("title", "genres")), "activity"), inp.films, clusters))
+        inp.stored_rated.drop("title", "genres"), inp.films, clusters))
     return stored.select(*FEATURE_COLUMNS)
 
 
@@ -214,12 +215,10 @@ class ModelData:
         for name in ("train", "test", "holdout"):
             self.store.write(name, lambda name=name: self.rated_part(name))
 
-    def activity(self) -> DataFrame:
-        """The split rows with their running counts."""
-        return self._stage("activity", lambda: features.with_activity(self.split_rows(), self.id_col))
-
     def clean_rows(self) -> DataFrame:
-        return self._stage("clean_rows", lambda: features.clean_rows(self.activity(), self.films, self.id_col))
+        """The cleaned rows, with the counts that the feature rows hold already."""
+        counted = self.features().select(self.id_col, "user_id", "movie_id", "rating", "ts", "user_reviews", "movie_reviews")
+        return self._stage("clean_rows", lambda: features.clean_rows(counted, self.films, self.id_col))
 
     def clusters(self) -> DataFrame:
         def build():
@@ -230,7 +229,7 @@ class ModelData:
 
     def features(self) -> DataFrame:
         return self._stage("features", lambda: build_feature_table(
-            self.activity(), self.films, self.clusters(), self.id_col))
+            self.split_rows(), self.films, self.clusters(), self.id_col))
 
     def part(self, name: str) -> DataFrame:
         return self.features().where(F.col("part") == name)

@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators import effects, kmodes, split
+from reelstats.operators import effects, features, kmodes, split
+from reelstats.plans.modeling import ModelData
+from reelstats.sources.stages import StageStore
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,41 @@ def test_sequential_fit(frames):
     assert scored.agg(F.sqrt(F.avg((F.col("y") - F.col("prediction_scaled")) ** 2))).first()[0] == pytest.approx(want[-1])
 
 
+def test_fit_stores_sums_not_rows(frames):
+    train, test, train_df, test_df = frames
+    sizes = {}
+
+    def stage(name, build):
+        table = build().localCheckpoint()
+        sizes[name] = table.count()
+        return table
+
+    effects.fit_sequence(train_df, test_df, stage=stage)
+    assert sizes["train_pairs"] == len({x[:2] for x in train}) and sizes["train_films"] == len({x[2] for x in train})
+    assert max(sizes.values()) <= 101 < len(train)  # a penalty curve has 101 rows
+
+
+def test_pairs_without_cluster_count_for_users_and_films(spark):
+    schema = "user_id long, genre_cluster int, movie_id long, x double, y double"
+    rows = spark.createDataFrame([(1, None, 1, 0.5, 4.0), (1, 2, 2, 1.0, 2.0), (2, None, 1, 0.25, 3.0)], schema)
+    fit = effects.fit_sequence(rows, rows)
+    found = {(k, r["user_id"], r["genre_cluster"], r["movie_id"]): r["n"] for k, v in fit.coefs.items() for r in v.collect()}
+    assert found == {("b0", None, None, None): 3, ("b1", 1, None, None): 2, ("b1", 2, None, None): 1, ("b2", None, 2, None): 1,
+                     ("b3", 1, 2, None): 1, ("b4", None, None, None): 3, ("b5", 1, None, None): 2, ("b5", 2, None, None): 1,
+                     ("b6", None, None, 1): 2, ("b6", None, None, 2): 1}
+
+
+def test_clean_rows_take_their_counts_from_the_feature_rows(spark, tmp_path):
+    films = spark.createDataFrame([(k, f"Film {k} (199{k})", "Drama|Comedy" if k % 2 else "Action") for k in range(6)],
+                                  "movie_id long, title string, genres string")
+    rated = spark.range(240).selectExpr("id AS rating_id", "id % 12 AS user_id", "id % 6 AS movie_id", "double(1 + id % 5) AS rating",
+                                        "timestamp_seconds(900000000 + id * 30000) AS ts").join(films, "movie_id")
+    data = ModelData(spark, rated=rated, films=films, k=2, store=StageStore(spark, str(tmp_path / "model")))
+    want = features.clean_rows(rated, films)
+    assert data.clean_rows().select(want.columns).exceptAll(want).count() == 0 and data.clean_rows().count() == 240
+    assert not data.store.names("activity")
+
+
 def test_stratified_split_takes_exact_shares(spark):
     rows = spark.range(1000).selectExpr("id AS rating_id", "double(1 + id % 5) AS rating")
     found = split.stratified_split(rows, 0.13, seed=4)
