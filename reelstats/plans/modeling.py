@@ -141,10 +141,11 @@ def build_feature_table(rated: DataFrame, films: DataFrame, clusters: DataFrame,
                         id_col: str = "rating_id") -> DataFrame:
     """Clean rows with cluster, user type and batch running counts, without
     genre levels and the finest calendar parts. Part and source_id of ``rated``,
-    if any, are kept. User types need no counts, so the counted rows are read once."""
-    flags = features.early_reviewer_flag(features.described(rated, films)).select("user_id", "user_type")
+    if any, are kept. Only users with early ratings are looked up; all others are regular."""
+    early = features.described(rated, films).where("film_age < 0")
+    flags = features.early_reviewer_flag(early).select("user_id", "user_type")
     counted = features.with_activity(rated, id_col)
-    typed = features.described(split_join(counted, flags, "user_id"), films)
+    typed = features.described(split_join(counted, flags, "user_id", "left").na.fill("Regular", ["user_type"]), films)
     return cluster_labels(typed, clusters).select(
         id_col, "user_id", "movie_id", "rating", "ts", "name", "release_year",
         "film_age", "year", "month", "day", "day_of_year", "weekday", "hour",
@@ -161,7 +162,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = genre_kmodes_fit(spark, data_dir)
     store = StageStore.for_run(spark, "feature_table", data_dir)
     stored = store.write("feature_table", lambda: build_feature_table(
-        inp.stored_rated.drop("title", "genres"), inp.films, clusters))
+        inp.stored_rated, inp.films, clusters))
     return stored.select(*FEATURE_COLUMNS)
 
 
@@ -208,7 +209,8 @@ class ModelData:
     def rated_part(self, name: str) -> DataFrame:
         """The rated rows of one part, described by their film."""
         catalog = broadcast_if_small(self.films.select("movie_id", "title", "genres"))
-        return self.split_rows().where(F.col("part") == name).join(catalog, "movie_id").select(*self.rated.columns, "part")
+        return self.split_rows().where(F.col("part") == name).join(catalog, "movie_id").select(
+            *dict.fromkeys([*self.rated.columns, "title", "genres"]), "part")
 
     def write_parts(self) -> None:
         """Train, test and holdout rows as tables of their own."""
