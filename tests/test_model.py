@@ -64,6 +64,16 @@ def test_fit_stores_sums_not_rows(frames):
     assert max(sizes.values()) <= 101 < len(train)  # a penalty curve has 101 rows
 
 
+def test_penalties_are_tried_on_few_rows(spark):
+    """1,000 keys with equal row counts are one row when the grid is tried."""
+    sums = spark.range(1000).selectExpr("id AS movie_id", "2L AS n", "double(id) AS se", "double(id * id) AS see")
+    curve = effects.penalty_curve(sums, sums, effects.BY_NAME["b6"])
+    plan = curve._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("Generate explode"):]
+    want = [math.sqrt(sum(k * k - 2 * k / (2 + p / 10) * k + 2 * (k / (2 + p / 10)) ** 2 for k in range(1000)) / 2000) for p in range(101)]
+    assert [r["rmse"] for r in curve.orderBy("penalty").collect()] == pytest.approx(want)
+
+
 def test_pairs_without_cluster_count_for_users_and_films(spark):
     schema = "user_id long, genre_cluster int, movie_id long, x double, y double"
     rows = spark.createDataFrame([(1, None, 1, 0.5, 4.0), (1, 2, 2, 1.0, 2.0), (2, None, 1, 0.25, 3.0)], schema)
