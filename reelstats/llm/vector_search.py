@@ -47,11 +47,18 @@ def best_of_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataF
     ids = rows["vec_id"].to_numpy()
     width = max(rows["weights"].map(len).max(), queries["weights"].map(len).max())
     weights, asked = _matrix(rows["weights"], width), _matrix(queries["weights"], width)
-    kind = object if object in (weights.dtype, asked.dtype) else np.int64
+    if object in (weights.dtype, asked.dtype):
+        kind = object
+    else:  # 32 bits where all sums fit, which are added faster
+        most = int(np.abs(weights).max(initial=0)) * int(np.abs(asked).max(initial=0)) * width
+        kind = np.int32 if most < 1 << 31 else np.int64
+    asked = asked.astype(kind)
     postings = []
     for term in range(width):
         where = np.flatnonzero(weights[:, term])
-        postings.append((slice(None) if len(where) == len(ids) else where, weights[where, term].astype(kind)))
+        # A list of many candidates is added faster with zeros for the others than by position.
+        where = slice(None) if 8 * len(where) > len(ids) else where
+        postings.append((where, weights[where, term].astype(kind)))
     out = []
     for low in range(0, len(asked), _TOGETHER):
         part, own = asked[low:low + _TOGETHER], queries["vec_id"].to_numpy()[low:low + _TOGETHER]
@@ -61,16 +68,15 @@ def best_of_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataF
             for q in having:
                 scores[q, where] += part[q, term] * values
         for q, row in enumerate(scores):
-            others = np.flatnonzero(ids != own[q])
-            row = row[others]
-            if len(row) > k:
-                least = np.partition(row, len(row) - k)[len(row) - k]
-                above, ties = np.flatnonzero(row > least), np.flatnonzero(row == least)
-                best = np.concatenate([above, ties[:k - len(above)]])  # ids ascend, so ties go to the smaller
+            if len(row) > k + 1:  # one more than asked for, as the query itself may be among them
+                least = np.partition(row, len(row) - k - 1)[len(row) - k - 1]
+                best = np.flatnonzero(row >= least)
             else:
                 best = np.arange(len(row))
-            out.append(pd.DataFrame({"query_id": own[q], "vec_id": ids[others[best]], "score": row[best]}))
-    found = pd.concat(out) if out else empty
+            best = best[ids[best] != own[q]]
+            best = best[np.argsort(-row[best], kind="stable")[:k]]  # ids ascend, so ties go to the smaller
+            out.append((np.full(len(best), own[q]), ids[best], row[best]))
+    found = pd.DataFrame({name: np.concatenate(x) for name, x in zip(("query_id", "vec_id", "score"), zip(*out), strict=True)})
     if kind is object:
         found["score"] = [max(-_HIGHEST - 1, min(_HIGHEST, int(x))) for x in found["score"]]
     return found.astype(np.int64)

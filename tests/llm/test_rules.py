@@ -8,13 +8,14 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from reelstats.llm import language, line_rules
 from reelstats.llm.licenses import NOTICES, PHRASES, automaton, evaluate, scan, scan_licenses
 from reelstats.llm.sharding import assign_shards, difference
-from reelstats.llm.vector_search import nearest
+from reelstats.llm.vector_search import best_of_block, nearest
 from tests.llm.conftest import SCHEMA, sentence
 
 
@@ -185,3 +186,13 @@ def test_only_known_licences_are_named(spark):
     start = time.time()
     many = scan("under the mit license " * 40_000, finder)
     assert many[:4] == (160_000, 40_000, 0, 159_996) and time.time() - start < 1
+
+
+def test_nearest_with_rare_and_frequent_dimensions():
+    rng = np.random.default_rng(5)
+    weights = rng.integers(-9, 9, (200, 6)) * (rng.random((200, 6)) < [1, 0.9, 0.5, 0.05, 0.02, 0])
+    rows = pd.DataFrame({"vec_id": rng.permutation(200), "weights": list(weights.astype(float))})
+    got = best_of_block(rows.head(30), rows, 7)
+    for own, vector in zip(rows["vec_id"][:30], weights[:30], strict=True):
+        want = sorted((-int(x @ vector), k) for k, x in zip(rows["vec_id"], weights, strict=True) if k != own)[:7]
+        assert sorted((-r.score, r.vec_id) for r in got[got["query_id"] == own].itertuples()) == want
