@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from reelstats.operators import common, features, selection
 
 
-@pytest.mark.parametrize("heavy", [1_000_000, 50])
-def test_activity_counts_match_plain_python_and_keep_columns(spark, monkeypatch, heavy):
-    monkeypatch.setattr(features, "HEAVY_ROWS", heavy)  # films have 60 rows each, users 43
+def test_activity_counts_match_plain_python_and_keep_columns(spark):
     day = 86_400
     rows = spark.range(300).select(F.col("id").alias("rating_id"), (F.col("id") % 7).alias("user_id"), (F.col("id") % 5).alias("movie_id"),
                                    (F.lit(1_100_000_000) + (F.col("id") * 37 % 101) * (day // 3)).alias("epoch_s"), F.lit("x").alias("note"))
@@ -30,6 +28,11 @@ def test_activity_counts_match_plain_python_and_keep_columns(spark, monkeypatch,
         assert r["movie_reviews_day_accumulated"] == sum(month(x) < month(r) for x in film)
 
 
+def test_activity_of_heavy_films_is_counted_by_month(spark, monkeypatch):
+    monkeypatch.setattr(features, "HEAVY_ROWS", 50)  # films have 60 rows each, users 43
+    test_activity_counts_match_plain_python_and_keep_columns(spark)
+
+
 def test_activity_deals_rows_once_by_user_and_once_by_film(spark):
     """No table of days is made and joined, and large inputs are dealt over more tasks."""
     rows = spark.range(300).selectExpr("id AS rating_id", "id % 7 AS user_id", "id % 5 AS movie_id", "900000000 + id * 9999 AS epoch_s")
